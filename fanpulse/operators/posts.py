@@ -29,7 +29,9 @@ POST_COLUMNS = (
     "tags",
 )
 
-_NO_TAGS = F.lit(None).cast("array<string>")
+
+def _no_tags() -> F.Column:
+    return F.lit(None).cast("array<string>")
 
 
 def archive_to_posts(pages: DataFrame, extra: tuple[str, ...] = (), include_copies: bool = False) -> DataFrame:
@@ -50,7 +52,7 @@ def archive_to_posts(pages: DataFrame, extra: tuple[str, ...] = (), include_copi
         F.col("favorite_count"),
         F.col("reply_count"),
         F.col("retweeted_status").isNotNull().alias("is_retweet"),
-        _NO_TAGS.alias("tags"),
+        _no_tags().alias("tags"),
         *extra,
     )
 
@@ -69,7 +71,7 @@ def timeline_to_posts(timeline: DataFrame) -> DataFrame:
         F.col("favorite_count"),
         F.lit(None).cast("bigint").alias("reply_count"),
         F.col("retweeted_status").isNotNull().alias("is_retweet"),
-        _NO_TAGS.alias("tags"),
+        _no_tags().alias("tags"),
     )
 
 
