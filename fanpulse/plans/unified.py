@@ -3,6 +3,9 @@ statistics, before/after comparisons, projections, top posts and rule tagging.""
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +29,7 @@ from fanpulse.plans.common import (
     timeline,
 )
 from fanpulse.schemas import POSTS
-from fanpulse.session import checkpoint_root, work_dir
+from fanpulse.session import work_dir
 from fanpulse.sinks import write_table
 
 STATS_COLUMNS = ("tweet_count", "fav_sum", "fav_avg", "retweet_sum", "retweet_avg")
@@ -55,31 +58,36 @@ def all_source_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.unionByName(tl).unionByName(live)
 
 
+DEDUPED = "source string, id bigint, copies bigint, created_at timestamp, text string"
+
+
 def dedupe_posts(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Collapse repeated copies of each post within its source, counting them, and upsert the
-    result into a de-duplicated posts table (a rerun with overlapping input adds no second copy).
-    Returns the table read back."""
+    result into the de-duplicated posts table at ``table_dir`` (a rerun with overlapping input
+    adds no second copy). Returns the table's latest version."""
     path = table_dir or work_dir(spark, "dedupe-posts")
     fresh = collapse_copies(all_source_posts(spark, tables_dir))
-    upsert_posts(spark, fresh, path)
-    return spark.read.parquet(path).select("source", "id", "copies", "created_at", "text")
-
+    upsert_version(spark, fresh, path, DEDUPED, key=("source", "id"))
+    return latest_version(spark, path, DEDUPED)
 
-def upsert_posts(spark: SparkSession, fresh: DataFrame, path: str) -> None:
-    """Merge ``fresh`` into the table at ``path`` keyed by ``(source, id)``.
 
-    The merged rows are materialised in the checkpoint folder first, which cuts the plan's
-    dependence on the files about to be replaced; then the table is rewritten.
-    """
-    checkpoint_root(spark)
+def latest_version(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The newest ``version=`` folder of a versioned table, or None if the table does not exist."""
     try:
-        old = spark.read.parquet(path)
-        old.limit(1).count()
-    except Exception:  # the table does not exist yet
-        write_table(fresh, path)
-        return
-    merged = merge_copies(fresh, old.select(*fresh.columns)).checkpoint(eager=True)
-    write_table(merged, path, mode="overwrite")
+        versions = spark.read.schema(f"{schema}, version string").parquet(path)
+    except AnalysisException:
+        return None
+    newest = versions.agg(F.max("version").alias("version"))
+    return versions.join(F.broadcast(newest), "version").drop("version")
+
+
+def upsert_version(spark: SparkSession, fresh: DataFrame, path: str, schema: str, key: tuple[str, ...]) -> None:
+    """Write a new version of the table at ``path``: rows of ``fresh`` replace rows with the same
+    key in the latest version, other rows are carried over. Earlier versions stay untouched, so a
+    reader never sees a half-written table and nothing is deleted."""
+    old = latest_version(spark, path, schema)
+    merged = fresh if old is None else merge_copies(fresh, old.select(*fresh.columns), key)
+    write_table(merged, f"{path}/version={time.time_ns():020d}")
 
 
 def _stats_by(posts: DataFrame, key, key_name: str, by: list[str]) -> DataFrame:
