@@ -15,8 +15,21 @@ from pyspark.sql import functions as F
 _METRICS = ("retweet_count", "favorite_count", "reply_count")
 
 
+GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def allow_group_limit(df: DataFrame, k: int) -> None:
+    """Let the optimizer put a per-task limit under a ``rank <= k`` window even for a large ``k``
+    (by default it only does so up to 1000)."""
+    spark = df.sparkSession
+    current = int(spark.conf.get(GROUP_LIMIT_THRESHOLD, "1000"))
+    if current < k:
+        spark.conf.set(GROUP_LIMIT_THRESHOLD, str(k))
+
+
 def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each ``by`` group by ``order`` (ties must be broken by ``order``)."""
+    allow_group_limit(df, k)
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
@@ -71,6 +84,7 @@ def timeline_pages(
     applies before the copies are removed, inside each task.
     """
     keep = page_size * pages
+    allow_group_limit(posts, keep)
     w = Window.partitionBy(by).orderBy(F.desc("id"))
     ranked = (
         posts.select(by, "id")

@@ -32,7 +32,8 @@ from fanpulse.schemas import POSTS
 from fanpulse.session import work_dir
 from fanpulse.sinks import write_table
 
-STATS_COLUMNS = ("tweet_count", "fav_sum", "fav_avg", "retweet_sum", "retweet_avg")
+STATS_INPUT = ("account", "created_at", "favorite_count", "retweet_count")
+ENGAGEMENT_INPUT = ("account", "created_at", "retweet_count", "favorite_count", "reply_count")
 
 
 def posts_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,7 +53,7 @@ def posts_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def all_source_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``source, id, created_at, text`` of every source, archive pages read from every folder."""
     cols = ("id", "source", "created_at", "text")
-    archive = archive_to_posts(archive_pages(spark, tables_dir), include_copies=True).select(*cols)
+    archive = archive_to_posts(archive_pages(spark, tables_dir), include_copies=True, columns=cols)
     tl = timeline_to_posts(timeline(spark, tables_dir)).select(*cols)
     live = envelopes_to_posts(envelopes(spark, tables_dir)).select(*cols)
     return archive.unionByName(tl).unionByName(live)
@@ -96,23 +97,23 @@ def _stats_by(posts: DataFrame, key, key_name: str, by: list[str]) -> DataFrame:
 
 def unified_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily original-post statistics per account across archive and timeline posts."""
-    return _stats_by(originals_of(spark, tables_dir), day_of("created_at"), "date", ["account"])
+    return _stats_by(originals_of(spark, tables_dir, STATS_INPUT), day_of("created_at"), "date", ["account"])
 
 
 def unified_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly (by post time) original-post statistics per account, in one pass over both sources."""
-    return _stats_by(originals_of(spark, tables_dir), month_of("created_at"), "month", ["account"])
+    return _stats_by(originals_of(spark, tables_dir, STATS_INPUT), month_of("created_at"), "month", ["account"])
 
 
 def sport_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly original-post statistics per sport; unknown accounts form sport null."""
-    posts = with_sport(originals_of(spark, tables_dir), table(spark, tables_dir, "accounts"))
+    posts = with_sport(originals_of(spark, tables_dir, STATS_INPUT), table(spark, tables_dir, "accounts"))
     return _stats_by(posts, month_of("created_at"), "month", ["sport"])
 
 
 def before_after_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's original-post engagement before and after April 2020, with relative change."""
-    stats = engagement.before_after(originals_of(spark, tables_dir), by=["account"])
+    stats = engagement.before_after(originals_of(spark, tables_dir, ENGAGEMENT_INPUT), by=["account"])
     out = with_sport(stats, table(spark, tables_dir, "accounts"))
     cols = [c for c in stats.columns if c != "account"]
     return out.select("account", "sport", *cols)
@@ -120,32 +121,33 @@ def before_after_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sport_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pooled original-post engagement of each sport before and after April 2020."""
-    posts = with_sport(originals_of(spark, tables_dir), table(spark, tables_dir, "accounts"))
+    posts = with_sport(originals_of(spark, tables_dir, ENGAGEMENT_INPUT), table(spark, tables_dir, "accounts"))
     return engagement.before_after(posts, by=["sport"])
 
 
 def projection_job(spark: SparkSession, tables_dir: str, horizon: int = 2) -> DataFrame:
     """Least-squares projection of each account's monthly means ``horizon`` months ahead."""
-    return trends.project(originals_of(spark, tables_dir), horizon, ["account"])
+    return trends.project(originals_of(spark, tables_dir, ENGAGEMENT_INPUT), horizon, ["account"])
 
 
 def account_top_posts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Each account's ``k`` most retweeted, favorited and replied posts of all time."""
-    posts = stored_posts_of(spark, tables_dir).where(F.col("id").isNotNull())
+    cols = ("account", "id", "text", "retweet_count", "favorite_count", "reply_count")
+    posts = stored_posts_of(spark, tables_dir, cols).where(F.col("id").isNotNull())
     return ranking.top_posts_per_metric(ranking.best_copy_per_post(posts), k)
 
 
 def tag_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored posts tagged with the live-capture rules; posts matching no rule are dropped."""
-    posts = stored_posts_of(spark, tables_dir).select("source", "id", "author", "reply_to")
+    posts = stored_posts_of(spark, tables_dir, ("source", "id", "author", "reply_to"))
     tagged = tag_posts(posts, table(spark, tables_dir, "tag_rules"))
     return tagged.select("source", "id", "author", "reply_to", "tags")
 
 
 def rule_tag_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored posts per rule tag and month of post time, after tagging with the capture rules."""
-    posts = stored_posts_of(spark, tables_dir).where(F.col("created_at").isNotNull())
-    tagged = tag_posts(posts.select("author", "reply_to", "created_at"), table(spark, tables_dir, "tag_rules"))
+    posts = stored_posts_of(spark, tables_dir, ("author", "reply_to", "created_at"))
+    tagged = tag_posts(posts.where(F.col("created_at").isNotNull()), table(spark, tables_dir, "tag_rules"))
     return (
         each_tag(tagged)
         .groupBy("tag", month_of("created_at").alias("month"))

@@ -68,17 +68,21 @@ def archive_posts(
 
     Repeated elements stay; an empty or null ``results`` gives no row. Output columns: ``account``,
     ``period``, ``year``, ``month_folder``, ``page_path`` and the requested post fields (all
-    fields by default). The folder filter runs on pages, before the explode.
+    top-level fields by default); a nested path such as ``user.screen_name`` becomes
+    ``user_screen_name``. The folder filter runs on pages, before the explode. Only the requested
+    fields' arrays are zipped and exploded, so a columnar scan reads just those nested fields.
     """
     wanted = list(fields) if fields is not None else [f.name for f in schemas.ARCHIVE_POST.fields]
+    names = {path.replace(".", "_"): path for path in wanted}
     labelled = page_layout(pages)
     if not include_copies:
         labelled = labelled.where(~F.col("is_copy"))
+    zipped = F.arrays_zip(*[F.col(f"results.{path}").alias(name) for name, path in names.items()])
     exploded = labelled.select(
-        "account", "period", "year", "month_folder", "page_path", F.explode("results").alias("r")
+        "account", "period", "year", "month_folder", "page_path", F.explode(zipped).alias("r")
     )
     return exploded.select(
-        "account", "period", "year", "month_folder", "page_path", *[F.col(f"r.{f}").alias(f) for f in wanted]
+        "account", "period", "year", "month_folder", "page_path", *[F.col(f"r.{n}").alias(n) for n in names]
     )
 
 

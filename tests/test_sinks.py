@@ -46,7 +46,7 @@ def test_report_is_one_sorted_file_and_never_overwritten(spark, scratch):
 
 
 def test_export_writes_explicit_nulls_and_exact_ids(spark, scratch):
-    df = spark.createDataFrame([(9007199254740993, None, "a\tb\nc é")], "id long, created_ms long, text string")
+    df = spark.createDataFrame([(9007199254740993, None, "a\tb\nc é")], "id long, created_ms long, text string").coalesce(1)
     path = os.path.join(scratch, "export")
     export_json_lines(df, path)
     line = open(glob.glob(os.path.join(path, "*.json"))[0]).readline()
