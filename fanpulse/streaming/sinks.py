@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,10 +39,16 @@ def start_complete_snapshots(df: DataFrame, out_dir: str, checkpoint: str, name:
 
 
 def read_latest_snapshot(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """The most recent complete snapshot written by ``start_complete_snapshots``."""
+    """The most recent complete snapshot written by ``start_complete_snapshots``.
+
+    The newest ``epoch=`` folder is found from the file listing alone, and the read is pruned to
+    that folder.
+    """
     snaps = spark.read.schema(f"{schema}, epoch string").parquet(out_dir)
-    latest = snaps.agg(F.max("epoch").alias("epoch"))
-    return snaps.join(F.broadcast(latest), "epoch").drop("epoch")
+    epochs = {m.group(1) for m in (re.search(r"/epoch=([0-9]+)/", f) for f in snaps.inputFiles()) if m}
+    if not epochs:
+        return snaps.drop("epoch")
+    return snaps.where(F.col("epoch") == max(epochs)).drop("epoch")
 
 
 def start_ranked_windows(counts: DataFrame, out_dir: str, checkpoint: str, window_key: Sequence[str],
