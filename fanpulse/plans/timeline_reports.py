@@ -13,6 +13,7 @@ from fanpulse.operators.ranking import timeline_pages
 from fanpulse.plans.common import timeline
 from fanpulse.session import work_dir
 from fanpulse.sinks import export_json_lines, write_report_csv
+from fanpulse.sources.timeline import read_timeline_json
 
 REPORT_SCHEMA = (
     "account string, date string, tweet_count bigint, fav_sum bigint, fav_avg double, "
@@ -68,3 +69,23 @@ def export_posts_json(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 
+
+
+def scan_timeline_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read downloaded timeline page files (``timelines/<Account>/<batch>/page-<n>.json`` under
+    ``root``, each a JSON array of posts) into flat rows, with the page's path relative to
+    ``root``."""
+    prefix = root.rstrip("/") + "/"
+    rows = read_timeline_json(spark, f"{prefix}timelines/*/*/*.json")
+    rel = F.regexp_extract("source_file", r"(timelines/[^/]+/[^/]+/[^/]+)$", 1)
+    return rows.select(
+        rel.alias("source_file"),
+        "id",
+        F.col("created_at").alias("created_ms"),
+        "text",
+        F.col("user.screen_name").alias("screen_name"),
+        "in_reply_to_screen_name",
+        "retweet_count",
+        "favorite_count",
+        F.col("retweeted_status.id").alias("retweeted_id"),
+    )
