@@ -4,7 +4,10 @@ limits under every top-k."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from fanpulse.functions.stats import arg_max_key
+from fanpulse.plans.common import archive_posts_of
 from fanpulse.plans import archive_reports, capture, extract_reports, feed, timeline_reports, unified
 
 BATCH = [
@@ -51,3 +54,9 @@ def test_top_posts_need_no_sort(spark, sf0001):
     assert "Window" not in p
     assert p.count("FileScan") == 1  # the texts are fetched in one pass ...
     assert "LeftSemi, BuildRight" in p  # ... keeping only the winners, before any shuffle
+
+
+def test_winner_search_is_a_hash_aggregate(spark, sf0001):
+    posts = archive_posts_of(spark, sf0001, ("account", "period"), ("id", "reply_count"))
+    p = plan(posts.groupBy("account", "period").agg(F.max(arg_max_key("reply_count", "id"))))
+    assert "HashAggregate" in p and "SortAggregate" not in p
