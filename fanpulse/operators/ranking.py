@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fanpulse.operators.lookups import small_side
+
 _METRICS = ("retweet_count", "favorite_count", "reply_count")
 
 
@@ -52,26 +54,39 @@ def chronological(report: DataFrame, key: str, n: int | None = None) -> DataFram
 
 
 def best_copy_per_post(posts: DataFrame, by: Sequence[str] = ("account", "id")) -> DataFrame:
-    """One row per post: the largest value of each counter over its copies, the text of any."""
-    return posts.groupBy(*by).agg(
-        *[F.max(m).alias(m) for m in _METRICS], F.any_value("text").alias("text")
-    )
+    """One row per post: the largest value of each counter over its copies (a hash aggregate;
+    texts are not carried)."""
+    return posts.groupBy(*by).agg(*[F.max(m).alias(m) for m in _METRICS])
 
 
 def top_posts_per_metric(posts: DataFrame, k: int = 10) -> DataFrame:
     """For each account and counter, the ``k`` posts with the largest non-null value (ties: lower
-    id first). Columns: ``account, metric, rank, id, value, text``."""
+    id first). ``posts`` has one row per post. Columns: ``account, metric, rank, id, value``."""
     stacked = posts.select(
         "account",
         "id",
-        "text",
         F.explode(
             F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in _METRICS])
         ).alias("m"),
-    ).select("account", "id", "text", "m.metric", "m.value")
+    ).select("account", "id", "m.metric", "m.value")
     ranked = top_k(stacked.where(F.col("value").isNotNull()), ["account", "metric"],
                    [F.desc("value"), F.asc("id")], k)
-    return ranked.select("account", "metric", F.col("rank").cast("int"), "id", "value", "text")
+    return ranked.select("account", "metric", F.col("rank").cast("int"), "id", "value")
+
+
+def top_posts_with_text(posts: DataFrame, k: int = 10) -> DataFrame:
+    """``top_posts_per_metric`` over posts that may repeat (largest counts of the copies), with the
+    text of any copy. The rankings are computed without texts and materialised; texts are then
+    fetched for the winners alone through a semi-join, so no text is shuffled with every post."""
+    ranked = top_posts_per_metric(best_copy_per_post(posts), k).checkpoint(eager=True)
+    winners = ranked.select("account", "id").distinct()
+    texts = (
+        posts.select("account", "id", "text")
+        .join(small_side(winners), ["account", "id"], "left_semi")
+        .groupBy("account", "id")
+        .agg(F.max("text").alias("text"))
+    )
+    return ranked.join(texts, ["account", "id"], "left").select("account", "metric", "rank", "id", "value", "text")
 
 
 def timeline_pages(

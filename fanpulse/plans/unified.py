@@ -134,7 +134,7 @@ def account_top_posts(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     """Each account's ``k`` most retweeted, favorited and replied posts of all time."""
     cols = ("account", "id", "text", "retweet_count", "favorite_count", "reply_count")
     posts = stored_posts_of(spark, tables_dir, cols).where(F.col("id").isNotNull())
-    return ranking.top_posts_per_metric(ranking.best_copy_per_post(posts), k)
+    return ranking.top_posts_with_text(posts, k)
 
 
 def tag_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

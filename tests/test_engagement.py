@@ -81,7 +81,7 @@ def test_top_posts_break_ties_by_lowest_id_and_rank_nulls_last(posts):
 
 
 def test_top_posts_per_metric_skips_nulls(posts):
-    top = ranking.top_posts_per_metric(posts, k=2).collect()
+    top = ranking.top_posts_with_text(posts, k=2).collect()
     replies = sorted((r["rank"], r["id"]) for r in top if r["metric"] == "reply_count")
     assert replies == [(1, 4), (2, 1)]
     assert len([r for r in top if r["metric"] == "retweet_count"]) == 2

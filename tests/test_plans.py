@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fanpulse.functions.stats import arg_max_key
-from fanpulse.plans.common import archive_posts_of
+from fanpulse.operators import ranking
+from fanpulse.plans.common import archive_posts_of, stored_posts_of
 from fanpulse.plans import archive_reports, capture, extract_reports, feed, timeline_reports, unified
 
 BATCH = [
@@ -43,7 +44,12 @@ def test_rule_lookups_are_broadcast(spark, sf0001):
     assert p.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in p
 
 
-@pytest.mark.parametrize("job", [archive_reports.monthly_top_hashtags, unified.account_top_posts,
+def post_rankings(spark, tables_dir):
+    posts = stored_posts_of(spark, tables_dir, ("account", "id", "retweet_count", "favorite_count", "reply_count"))
+    return ranking.top_posts_per_metric(ranking.best_copy_per_post(posts), 10)
+
+
+@pytest.mark.parametrize("job", [archive_reports.monthly_top_hashtags, post_rankings,
                                  timeline_reports.timeline_download_job], ids=lambda j: j.__name__)
 def test_top_k_limits_each_task_before_the_shuffle(spark, sf0001, job):
     assert "WindowGroupLimit" in plan(job(spark, sf0001))
@@ -60,3 +66,9 @@ def test_winner_search_is_a_hash_aggregate(spark, sf0001):
     posts = archive_posts_of(spark, sf0001, ("account", "period"), ("id", "reply_count"))
     p = plan(posts.groupBy("account", "period").agg(F.max(arg_max_key("reply_count", "id"))))
     assert "HashAggregate" in p and "SortAggregate" not in p
+
+
+def test_post_rankings_carry_no_text(spark, sf0001):
+    p = plan(post_rankings(spark, sf0001))
+    assert "text" not in p and "SortAggregate" not in p
+    assert "LeftSemi, BuildRight" in plan(unified.account_top_posts(spark, sf0001))
