@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fanpulse import schemas
-from fanpulse.operators.lookups import BROADCAST_MAX_ROWS
-from fanpulse.operators.mentions import names_any_term
+from fanpulse.operators.mentions import find_terms, names_any_term
 from fanpulse.session import use_utc
 from fanpulse.streaming import operators as ops
 from fanpulse.streaming import sinks
@@ -123,10 +122,10 @@ def read_live_posts(spark: SparkSession, posts_dir: str) -> DataFrame:
 
 def start_capture_landing(spark: SparkSession, capture_dir: str, landing_dir: str, checkpoint_dir: str,
                           max_lines: int = 50, **trigger) -> StreamingQuery:
-    """Land every line with a post as JSON-lines files of at most ``max_lines`` lines."""
+    """Land every line with a post, unchanged, as JSON-lines files of at most ``max_lines`` lines."""
     use_utc(spark)
-    return sinks.start_files(ops.landed_lines(envelope_stream(spark, capture_dir)), landing_dir, checkpoint_dir,
-                             fmt="json", options={"maxRecordsPerFile": max_lines}, **trigger)
+    return sinks.start_bounded_files(ops.landed_lines(envelope_stream(spark, capture_dir)), landing_dir,
+                                     checkpoint_dir, max_lines, **trigger)
 
 
 def read_landed_capture(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -140,26 +139,43 @@ def read_landed_capture(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def tracked_terms_list(terms: DataFrame, max_terms: int = BROADCAST_MAX_ROWS) -> list[str]:
-    """The tracked terms, which become one whole-word pattern; their number is checked first."""
-    n = terms.limit(max_terms + 1).count()
-    if n > max_terms:
-        raise ValueError(f"more than {max_terms} tracked terms; split the term list")
+# Up to this many tracked terms are matched with one pattern in a single pass; a longer list is
+# matched by joining word runs to the terms.
+PATTERN_MAX_TERMS = 1_000
+
+
+def bounded_terms(terms: DataFrame, max_terms: int = PATTERN_MAX_TERMS) -> list[str] | None:
+    """The tracked terms as a list if there are at most ``max_terms`` of them, else None."""
+    if terms.limit(max_terms + 1).count() > max_terms:
+        return None
     return [r["term"] for r in terms.select("term").where(F.col("term").isNotNull()).collect()]
 
 
+def naming_terms(feed: DataFrame, terms: DataFrame, term_list: list[str] | None) -> DataFrame:
+    """Statuses whose text names a tracked term as a whole word, ignoring case; every such row
+    is kept once, repeated rows included."""
+    if term_list is not None:
+        return feed.where(names_any_term("text", term_list))
+    found = find_terms(feed.select("status_id", "text"), terms, keep=("status_id", "text"))
+    named = found.select("status_id", "text").distinct()
+    return feed.join(named, ["status_id", "text"], "left_semi")
+
+
 def start_feed_landing(spark: SparkSession, feed_dir: str, terms: DataFrame, landing_dir: str,
                        checkpoint_dir: str, max_rows: int = 100, feed_format: str = "parquet",
                        **trigger) -> StreamingQuery:
-    """Keep statuses naming a tracked term (whole word, any case) and land them as JSON-lines
-    files of at most ``max_rows`` rows, with times as epoch milliseconds and explicit nulls."""
+    """Keep statuses naming a tracked term and land them as JSON-lines files of at most
+    ``max_rows`` rows, with times as epoch milliseconds and explicit nulls."""
     use_utc(spark)
-    feed = status_stream(spark, feed_dir, feed_format)
-    kept = feed.where(names_any_term("text", tracked_terms_list(terms))).select(
-        "status_id", F.unix_millis("created_at").alias("created_ms"), "screen_name", "lang", "text"
-    )
-    return sinks.start_files(kept, landing_dir, checkpoint_dir, fmt="json",
-                             options={"maxRecordsPerFile": max_rows, "ignoreNullFields": False}, **trigger)
+    term_list = bounded_terms(terms)
+
+    def keep(batch: DataFrame) -> DataFrame:
+        return naming_terms(batch, terms, term_list).select(
+            "status_id", F.unix_millis("created_at").alias("created_ms"), "screen_name", "lang", "text"
+        )
+
+    return sinks.start_bounded_files(status_stream(spark, feed_dir, feed_format), landing_dir, checkpoint_dir,
+                                     max_rows, transform=keep, options={"ignoreNullFields": False}, **trigger)
 
 
 def read_landed_feed(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -75,6 +75,43 @@ def start_files(df: DataFrame, out_dir: str, checkpoint: str, fmt: str = "parque
     return _trigger(w, available_now, processing_time).start(out_dir)
 
 
+def remove_empty_files(folder: str) -> None:
+    """Delete the zero-byte data files directly in ``folder`` (a write opens a file for its first
+    task even when that task has no rows). Only used on folders a batch has just written."""
+    import pyarrow.fs as pafs
+
+    if "://" in folder:
+        fs, base = pafs.FileSystem.from_uri(folder)
+    else:
+        fs, base = pafs.LocalFileSystem(), folder.removeprefix("file:")
+    for info in fs.get_file_info(pafs.FileSelector(base)):
+        if info.type == pafs.FileType.File and info.size == 0 and not info.base_name.startswith(("_", ".")):
+            fs.delete_file(info.path)
+
+
+def start_bounded_files(df: DataFrame, out_dir: str, checkpoint: str, max_records: int,
+                        transform: Callable[[DataFrame], DataFrame] | None = None, fmt: str = "json",
+                        options: dict[str, object] | None = None, available_now: bool = True,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Land each micro-batch as files of at most ``max_records`` rows under ``batch=<id>``.
+
+    A re-run of a batch after a failure rewrites the same folder, so every row lands once; empty
+    files are removed, so every landed file holds at least one row.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = transform(batch) if transform else batch
+        target = f"{out_dir}/batch={batch_id:012d}"
+        w = rows.write.mode("overwrite").option("maxRecordsPerFile", max_records).format(fmt)
+        for k, v in (options or {}).items():
+            w = w.option(k, v)
+        w.save(target)
+        remove_empty_files(target)
+
+    w = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(w, available_now, processing_time).start()
+
+
 def run(start: Callable[[], StreamingQuery], timeout_s: float = 600.0) -> StreamingQuery:
     """Start a query that ends by itself (``availableNow``) and wait for it; raise on failure."""
     q = start()

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
-
-from fanpulse.session import builder  # noqa: E402
+from fanpulse.session import builder
 
 DATA = Path(os.environ["TEST_DATA_DIR"])
 

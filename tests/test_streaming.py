@@ -90,14 +90,18 @@ def test_dedupe_keeps_one_row_per_id_across_restarts(spark, scratch):
 def test_landing_files_are_bounded_and_complete(spark, scratch):
     landing, out, ckpt = dirs(scratch)
     lines = [line(i, "2020-11-20T00:00:00.000Z", ["T"], text=f"t\t{i}\nx") for i in range(7)]
-    land(spark, landing, lines + [(None, None, None)])  # one keep-alive line
+    keep_alive = [(None, None, None)] * 5
+    land(spark, landing, keep_alive)
+    land(spark, landing, keep_alive + lines + keep_alive)
+    spark.createDataFrame(keep_alive + lines, schemas.ENVELOPE).repartition(4).write.mode("append").json(landing)
     run(lambda: jobs.start_capture_landing(spark, landing, out, ckpt, max_lines=3))
-    sizes = sorted(len(open(f).read().splitlines()) for f in glob.glob(os.path.join(out, "*.json")))
-    assert sizes == [1, 3, 3]
+    files = glob.glob(os.path.join(out, "*", "*.json"))
+    sizes = [len(open(f).read().splitlines()) for f in files]
+    assert sizes and min(sizes) >= 1 and max(sizes) <= 3 and sum(sizes) == 14
     back = jobs.read_landed_capture(spark, out).collect()
-    assert sorted(r["text"] for r in back) == sorted(f"t\t{i}\nx" for i in range(7))
+    assert sorted(r["text"] for r in back) == sorted(f"t\t{i}\nx" for i in range(7) for _ in range(2))
     run(lambda: jobs.start_capture_landing(spark, landing, out, ckpt, max_lines=3))
-    assert jobs.read_landed_capture(spark, out).count() == 7  # a restart repeats nothing
+    assert jobs.read_landed_capture(spark, out).count() == 14  # a restart repeats nothing
 
 
 def test_one_hashtag_lands_in_sixty_windows(spark, scratch):
@@ -115,3 +119,16 @@ def test_one_hashtag_lands_in_sixty_windows(spark, scratch):
     got = jobs.read_hashtag_windows(spark, out).collect()
     assert len(got) == 60 and {r["hashtag"] for r in got} == {"#GOAL!"}
     assert min(r["window_start"] for r in got).strftime("%H:%M:%S") == "13:59:01"
+
+
+def test_feed_filter_by_pattern_equals_filter_by_join(spark, sf0001):
+    from fanpulse.sources.tables import read_table
+
+    feed = read_table(spark, sf0001, "statuses")
+    terms = read_table(spark, sf0001, "tracked_terms")
+    by_pattern = jobs.naming_terms(feed, terms, jobs.bounded_terms(terms))
+    by_join = jobs.naming_terms(feed, terms, None)
+    def rows(df):
+        return sorted(tuple(r) for r in df.select("status_id", "text").collect())
+
+    assert rows(by_pattern) == rows(by_join) and by_pattern.count() > 0
