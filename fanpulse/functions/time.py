@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shape of an archive time: day name, month name, day, clock, the fixed UTC offset, year.
-ARCHIVE_TIME_SHAPE = r"^[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}$"
+# Shape of an archive time: English day name, month name, day, clock, the fixed UTC offset, year.
+ARCHIVE_TIME_SHAPE = (
+    r"^(?i:Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}$"
+)
 
 
 def _c(c: Column | str) -> Column:
@@ -21,8 +23,9 @@ def _c(c: Column | str) -> Column:
 def archive_time(c: Column | str) -> Column:
     """Parse ``EEE MMM dd HH:mm:ss +0000 yyyy`` as a UTC timestamp; null when it does not parse.
 
-    The day name carries no information and the current parser refuses it in a pattern, so it is
-    checked for shape and skipped; the rest is parsed with its offset, independent of session zone.
+    The day name carries no information beyond the date and the current parser refuses it in a
+    pattern, so it is checked to be a day name and skipped; the rest is parsed with its offset,
+    independent of the session zone.
     """
     s = _c(c)
     parsed = F.try_to_timestamp(F.substring(s, 5, 64), F.lit("MMM dd HH:mm:ss Z yyyy"))
