@@ -40,17 +40,35 @@ def prepare_terms(terms: DataFrame, term: str = "term", keep: tuple[str, ...] =
     ).where(F.col("_word") != "")
 
 
+# Up to this many distinct term keys are intersected with each text's word runs in the row
+# itself, so that only candidate words are exploded; more keys are joined word by word.
+INLINE_MAX_KEYS = 10_000
+
+
+def term_keys(prepared: DataFrame, max_keys: int = INLINE_MAX_KEYS) -> list[str] | None:
+    """The distinct join keys of prepared terms, or None if there are more than ``max_keys``."""
+    keys = prepared.select("_word").distinct()
+    if keys.limit(max_keys + 1).count() > max_keys:
+        return None
+    return sorted(r[0] for r in keys.collect())
+
+
 def find_terms(texts: DataFrame, terms: DataFrame, text: str = "text", term: str = "term",
                keep: tuple[str, ...] = (), term_keep: tuple[str, ...] = ()) -> DataFrame:
     """Candidate (text row, term) pairs where the term occurs as a whole word, ignoring case.
 
     Returns ``keep`` columns of the text row, ``term``, the ``term_keep`` columns and
     ``occurrences``: non-overlapping matches counted left to right (always at least 1). A row
-    that names a term twice still gives one pair.
+    that names a term twice still gives one pair. With a bounded set of term keys, each text's
+    word runs are first intersected with the keys, so a long text is not copied once per word.
     """
     prepared = prepare_terms(terms, term, term_keep)
     low = F.lower(F.col(text))
-    words = texts.select(*keep, low.alias("_low"), F.explode(word_runs(low)).alias("_word"))
+    keys = term_keys(prepared)
+    candidates = word_runs(low)
+    if keys is not None:
+        candidates = F.array_intersect(candidates, F.array(*[F.lit(k) for k in keys]).cast("array<string>"))
+    words = texts.select(*keep, low.alias("_low"), F.explode(candidates).alias("_word"))
     pairs = words.join(small_side(prepared), "_word", "inner")
     counted = pairs.withColumn("occurrences", F.regexp_count("_low", "_pattern"))
     return counted.where(F.col("occurrences") > 0).select(

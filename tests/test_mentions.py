@@ -87,3 +87,18 @@ def test_made_up_texts(spark):
     ]
     per_team = {r["team"]: r["count"] for r in team_phrase_counts(texts, terms.withColumnRenamed("term", "alias")).collect()}
     assert per_team == {"Lynx": 1, "Owls": 6, "A": 1}
+
+
+def test_join_path_for_long_term_lists_gives_the_same_pairs(spark, odd, monkeypatch):
+    from fanpulse.operators import mentions
+
+    texts = read_table(spark, odd, "statuses").select("status_id", "text")
+    terms = read_table(spark, odd, "team_aliases").select(F.col("alias").alias("term"), "team")
+
+    def pairs():
+        found = mentions.find_terms(texts, terms, keep=("status_id",), term_keep=("team",))
+        return sorted(tuple(r) for r in found.collect())
+
+    inline = pairs()
+    monkeypatch.setattr(mentions, "INLINE_MAX_KEYS", 0)
+    assert pairs() == inline and inline
