@@ -45,8 +45,10 @@ def prepare_terms(terms: DataFrame, term: str = "term", keep: tuple[str, ...] =
 INLINE_MAX_KEYS = 10_000
 
 
-def term_keys(prepared: DataFrame, max_keys: int = INLINE_MAX_KEYS) -> list[str] | None:
-    """The distinct join keys of prepared terms, or None if there are more than ``max_keys``."""
+def term_keys(prepared: DataFrame, max_keys: int | None = None) -> list[str] | None:
+    """The distinct join keys of prepared terms, or None if there are more than ``max_keys``
+    (by default ``INLINE_MAX_KEYS``)."""
+    max_keys = INLINE_MAX_KEYS if max_keys is None else max_keys
     keys = prepared.select("_word").distinct()
     if keys.limit(max_keys + 1).count() > max_keys:
         return None

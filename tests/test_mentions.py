@@ -102,3 +102,12 @@ def test_join_path_for_long_term_lists_gives_the_same_pairs(spark, odd, monkeypa
     inline = pairs()
     monkeypatch.setattr(mentions, "INLINE_MAX_KEYS", 0)
     assert pairs() == inline and inline
+
+
+def test_term_keys_respect_the_bound(spark):
+    from fanpulse.operators.mentions import prepare_terms, term_keys
+
+    terms = spark.createDataFrame([("Grey Owls",), ("@Comets",), ("owls!",)], "term string")
+    prepared = prepare_terms(terms)
+    assert term_keys(prepared) == ["comets", "grey", "owls"]
+    assert term_keys(prepared, max_keys=2) is None
