@@ -106,3 +106,23 @@ def test_page_layout(spark, paths):
     got = [(r["account"], r["period"], r["is_copy"]) for r in df.collect()]
     want = [(*py_layout(p), py_layout(p)[1] is None) for p in paths]
     assert got == want
+
+
+WORDS = st.sampled_from(["grey", "owls", "Grey Owls", "@Comets", "comets", "cometsFC", "_x", "owls2", "Ö"])
+GLUE = st.sampled_from([" ", "", "!", "  ", "\n", "_", "#", "é"])
+PHRASES = st.lists(st.tuples(WORDS, GLUE), max_size=8).map(lambda parts: "".join(w + g for w, g in parts))
+
+
+@FEW
+@given(st.lists(PHRASES, min_size=1, max_size=40))
+def test_whole_word_matching(spark, texts):
+    from fanpulse.operators.mentions import find_terms
+    from tests.test_mentions import occurrences
+
+    terms = ["Grey Owls", "owls", "@Comets", "Comets", "cometsfc", "ö"]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    found = find_terms(spark.createDataFrame(rows, "i long, text string"),
+                       spark.createDataFrame([(t,) for t in terms], "term string"), keep=("i",))
+    got = sorted((r["i"], r["term"], r["occurrences"]) for r in found.collect())
+    want = sorted((i, term, occurrences(t, term)) for i, t in rows for term in terms if occurrences(t, term))
+    assert got == want
