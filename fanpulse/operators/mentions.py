@@ -1,11 +1,12 @@
 """Mentions of teams and tracked terms in texts, and hashtag counts.
 
 Whole-word matching of a term list is done as an equi-join, not by pairing every text with every
-term: a term can only occur where one of its word runs (letters, digits, underscore) equals a
-complete word run of the text. Each text is exploded into its distinct word runs and joined to
-the terms on their first word run; only those candidate pairs are checked with an exact regular
-expression. The join key is a word, so a large term list shuffles on words, and a small one is
-broadcast.
+term: a term can only occur where its first word run (letters, digits, underscore) equals a
+complete word run of the text. Each text's distinct word runs are narrowed to the terms' keys in
+the row (when the key list is of bounded size), exploded and joined to the terms; only those
+candidate pairs are checked with an exact regular expression. The join key is a word, so a large
+term list shuffles on words, and a small one is broadcast. A term without any word character has
+no key and is not matched.
 """
 
 from __future__ import annotations
