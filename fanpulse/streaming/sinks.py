@@ -26,11 +26,22 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 
 def start_complete_snapshots(df: DataFrame, out_dir: str, checkpoint: str, name: str | None = None,
-                             available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Emit the complete result on every trigger as a Parquet snapshot per batch."""
+                             available_now: bool = True, processing_time: str | None = None,
+                             keep: int = 2) -> StreamingQuery:
+    """Emit the complete result on every trigger as a Parquet snapshot per batch.
+
+    Of the snapshots this query writes while it runs, only the newest ``keep`` are kept, so a
+    query triggered every second does not pile up folders; snapshots of earlier runs are left.
+    """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={batch_id:012d}")
+        target = f"{out_dir}/epoch={batch_id:012d}"
+        batch.write.mode("overwrite").parquet(target)
+        if target not in written:
+            written.append(target)
+        while len(written) > keep:
+            remove_folder(written.pop(0))
 
     w = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     if name:
@@ -75,15 +86,26 @@ def start_files(df: DataFrame, out_dir: str, checkpoint: str, fmt: str = "parque
     return _trigger(w, available_now, processing_time).start(out_dir)
 
 
+def _filesystem(folder: str):
+    import pyarrow.fs as pafs
+
+    if "://" in folder:
+        return pafs.FileSystem.from_uri(folder)
+    return pafs.LocalFileSystem(), folder.removeprefix("file:")
+
+
+def remove_folder(folder: str) -> None:
+    """Delete a folder this query wrote earlier in the same run."""
+    fs, base = _filesystem(folder)
+    fs.delete_dir(base)
+
+
 def remove_empty_files(folder: str) -> None:
     """Delete the zero-byte data files directly in ``folder`` (a write opens a file for its first
     task even when that task has no rows). Only used on folders a batch has just written."""
     import pyarrow.fs as pafs
 
-    if "://" in folder:
-        fs, base = pafs.FileSystem.from_uri(folder)
-    else:
-        fs, base = pafs.LocalFileSystem(), folder.removeprefix("file:")
+    fs, base = _filesystem(folder)
     for info in fs.get_file_info(pafs.FileSelector(base)):
         if info.type == pafs.FileType.File and info.size == 0 and not info.base_name.startswith(("_", ".")):
             fs.delete_file(info.path)

@@ -132,3 +132,18 @@ def test_feed_filter_by_pattern_equals_filter_by_join(spark, sf0001):
         return sorted(tuple(r) for r in df.select("status_id", "text").collect())
 
     assert rows(by_pattern) == rows(by_join) and by_pattern.count() > 0
+
+
+def test_a_running_snapshot_query_keeps_only_its_newest_snapshots(spark, scratch):
+    landing, out, ckpt = dirs(scratch)
+    land(spark, landing, FIRST)
+    q = jobs.start_tag_counts(spark, landing, out, ckpt, available_now=False, processing_time="100 milliseconds")
+    try:
+        q.processAllAvailable()
+        for i in range(3):
+            land(spark, landing, [line(10 + i, "2020-11-20T00:00:00.000Z", ["ToHerons"])])
+            q.processAllAvailable()
+    finally:
+        q.stop()
+    assert len(glob.glob(os.path.join(out, "epoch=*"))) == 2
+    assert dict(jobs.read_tag_counts(spark, out).collect()) == {"ToComets": 2, "FromHerons": 1, "ToHerons": 3}
