@@ -4,7 +4,8 @@ job's current result as a batch DataFrame.
 
 By default a query processes what has landed and stops (``availableNow``); running it again with
 the same checkpoint resumes where it stopped, as a scheduled job would. Pass ``processing_time``
-to keep it running instead.
+to keep it running instead, and ``max_files`` to bound how many landed files one micro-batch
+takes (a backlog after downtime is then worked off in several batches).
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ ONE_TAG_MINUTE_COUNTS = "minute string, count bigint"
 
 
 def start_tag_counts(spark: SparkSession, capture_dir: str, out_dir: str, checkpoint_dir: str,
-                     **trigger) -> StreamingQuery:
+                     max_files: int | None = None, **trigger) -> StreamingQuery:
     """Running count of lines per rule tag; the complete table is written on every trigger."""
     use_utc(spark)
-    return sinks.start_complete_snapshots(ops.tag_counts(envelope_stream(spark, capture_dir)), out_dir,
+    return sinks.start_complete_snapshots(ops.tag_counts(envelope_stream(spark, capture_dir, max_files)), out_dir,
                                           checkpoint_dir, **trigger)
 
 
@@ -38,10 +39,10 @@ def read_tag_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_minute_counts(spark: SparkSession, capture_dir: str, out_dir: str, checkpoint_dir: str,
-                        tag: str | None = None, **trigger) -> StreamingQuery:
+                        tag: str | None = None, max_files: int | None = None, **trigger) -> StreamingQuery:
     """Running count per first rule tag and clock minute (or per minute for one ``tag``)."""
     use_utc(spark)
-    counts = ops.minute_counts(envelope_stream(spark, capture_dir), tag)
+    counts = ops.minute_counts(envelope_stream(spark, capture_dir, max_files), tag)
     return sinks.start_complete_snapshots(counts, out_dir, checkpoint_dir, **trigger)
 
 
@@ -50,10 +51,10 @@ def read_minute_counts(spark: SparkSession, out_dir: str, one_tag: bool = False)
 
 
 def start_minute_windows(spark: SparkSession, capture_dir: str, out_dir: str, checkpoint_dir: str,
-                         lateness: str = "60 minutes", **trigger) -> StreamingQuery:
+                         lateness: str = "60 minutes", max_files: int | None = None, **trigger) -> StreamingQuery:
     """One-minute event-time windows per first rule tag, each written once, when it closes."""
     use_utc(spark)
-    counts = ops.minute_windows(envelope_stream(spark, capture_dir), lateness)
+    counts = ops.minute_windows(envelope_stream(spark, capture_dir, max_files), lateness)
     return sinks.start_files(counts, out_dir, checkpoint_dir, **trigger)
 
 
@@ -62,10 +63,11 @@ def read_minute_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_hashtag_windows(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str,
-                          lateness: str = "30 minutes", feed_format: str = "parquet", **trigger) -> StreamingQuery:
+                          lateness: str = "30 minutes", feed_format: str = "parquet",
+                          max_files: int | None = None, **trigger) -> StreamingQuery:
     """Counts of every hashtag in 60-second windows sliding by one second, written as windows close."""
     use_utc(spark)
-    counts = ops.hashtag_windows(status_stream(spark, feed_dir, feed_format), lateness=lateness)
+    counts = ops.hashtag_windows(status_stream(spark, feed_dir, feed_format, max_files), lateness=lateness)
     return sinks.start_files(counts, out_dir, checkpoint_dir, **trigger)
 
 
@@ -77,10 +79,10 @@ def read_hashtag_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_trending_hashtags(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str,
                             k: int = 10, lateness: str = "30 minutes", feed_format: str = "parquet",
-                            **trigger) -> StreamingQuery:
+                            max_files: int | None = None, **trigger) -> StreamingQuery:
     """The ``k`` most frequent hashtags of every closed sliding window (ties by hashtag)."""
     use_utc(spark)
-    counts = ops.hashtag_windows(status_stream(spark, feed_dir, feed_format), lateness=lateness)
+    counts = ops.hashtag_windows(status_stream(spark, feed_dir, feed_format, max_files), lateness=lateness)
     return sinks.start_ranked_windows(counts, out_dir, checkpoint_dir, ["window_start"],
                                       [F.desc("count"), F.asc("hashtag")], k, **trigger)
 
@@ -93,10 +95,10 @@ def read_trending_hashtags(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_unique_posts(spark: SparkSession, capture_dir: str, out_dir: str, checkpoint_dir: str,
-                       lateness: str = "60 minutes", **trigger) -> StreamingQuery:
+                       lateness: str = "60 minutes", max_files: int | None = None, **trigger) -> StreamingQuery:
     """Live posts with redelivered copies dropped, one row per id, appended to Parquet."""
     use_utc(spark)
-    return sinks.start_files(ops.unique_posts(envelope_stream(spark, capture_dir), lateness), out_dir,
+    return sinks.start_files(ops.unique_posts(envelope_stream(spark, capture_dir, max_files), lateness), out_dir,
                              checkpoint_dir, **trigger)
 
 
@@ -107,10 +109,10 @@ def read_unique_posts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_live_posts(spark: SparkSession, capture_dir: str, posts_dir: str, checkpoint_dir: str,
-                     **trigger) -> StreamingQuery:
+                     max_files: int | None = None, **trigger) -> StreamingQuery:
     """Decode live lines into canonical posts and append them to the posts table."""
     use_utc(spark)
-    return sinks.start_files(ops.live_posts(envelope_stream(spark, capture_dir)), posts_dir, checkpoint_dir,
+    return sinks.start_files(ops.live_posts(envelope_stream(spark, capture_dir, max_files)), posts_dir, checkpoint_dir,
                              **trigger)
 
 
@@ -121,10 +123,10 @@ def read_live_posts(spark: SparkSession, posts_dir: str) -> DataFrame:
 
 
 def start_capture_landing(spark: SparkSession, capture_dir: str, landing_dir: str, checkpoint_dir: str,
-                          max_lines: int = 50, **trigger) -> StreamingQuery:
+                          max_lines: int = 50, max_files: int | None = None, **trigger) -> StreamingQuery:
     """Land every line with a post, unchanged, as JSON-lines files of at most ``max_lines`` lines."""
     use_utc(spark)
-    return sinks.start_bounded_files(ops.landed_lines(envelope_stream(spark, capture_dir)), landing_dir,
+    return sinks.start_bounded_files(ops.landed_lines(envelope_stream(spark, capture_dir, max_files)), landing_dir,
                                      checkpoint_dir, max_lines, **trigger)
 
 
@@ -163,7 +165,7 @@ def naming_terms(feed: DataFrame, terms: DataFrame, term_list: list[str] | None)
 
 def start_feed_landing(spark: SparkSession, feed_dir: str, terms: DataFrame, landing_dir: str,
                        checkpoint_dir: str, max_rows: int = 100, feed_format: str = "parquet",
-                       **trigger) -> StreamingQuery:
+                       max_files: int | None = None, **trigger) -> StreamingQuery:
     """Keep statuses naming a tracked term and land them as JSON-lines files of at most
     ``max_rows`` rows, with times as epoch milliseconds and explicit nulls."""
     use_utc(spark)
@@ -174,7 +176,7 @@ def start_feed_landing(spark: SparkSession, feed_dir: str, terms: DataFrame, lan
             "status_id", F.unix_millis("created_at").alias("created_ms"), "screen_name", "lang", "text"
         )
 
-    return sinks.start_bounded_files(status_stream(spark, feed_dir, feed_format), landing_dir, checkpoint_dir,
+    return sinks.start_bounded_files(status_stream(spark, feed_dir, feed_format, max_files), landing_dir, checkpoint_dir,
                                      max_rows, transform=keep, options={"ignoreNullFields": False}, **trigger)
 
 

@@ -147,3 +147,12 @@ def test_a_running_snapshot_query_keeps_only_its_newest_snapshots(spark, scratch
         q.stop()
     assert len(glob.glob(os.path.join(out, "epoch=*"))) == 2
     assert dict(jobs.read_tag_counts(spark, out).collect()) == {"ToComets": 2, "FromHerons": 1, "ToHerons": 3}
+
+
+def test_a_backlog_is_split_into_bounded_batches(spark, scratch):
+    landing, out, ckpt = dirs(scratch)
+    for part in (FIRST, SECOND, [line(9, "2020-11-20T00:03:00.000Z", ["ToHerons"])]):
+        land(spark, landing, part)
+    q = run(lambda: jobs.start_tag_counts(spark, landing, out, ckpt, max_files=1))
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 3
+    assert dict(jobs.read_tag_counts(spark, out).collect()) == {"ToComets": 3, "FromHerons": 2, "ToHerons": 2}
