@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.functions import WORD_CHAR, hashtags, whitespace_tokens, word_runs
-from fanpulse.functions.text import whole_word_pattern
+from fanpulse.functions.text import java_literal, whole_word_pattern
 from fanpulse.operators.lookups import small_side
 
 NO_TEAM = "no team mention"
@@ -87,14 +87,10 @@ def team_phrase_counts(texts: DataFrame, aliases: DataFrame, text: str = "text")
 
 def term_pattern(terms: list[str]) -> str:
     """One Java pattern matching any of ``terms`` (lower-cased) as a whole word."""
-    alts = "|".join(_java_literal(t.lower()) for t in sorted(set(terms), key=lambda s: (-len(s), s)))
+    alts = "|".join(java_literal(t.lower()) for t in sorted(set(terms), key=lambda s: (-len(s), s)))
     return r"(?<![\p{L}\p{N}_])(?:" + alts + r")(?![\p{L}\p{N}_])"
 
 
-def _java_literal(s: str) -> str:
-    return "".join("\\" + ch if ch in r"\.^$|?*+()[]{}" else ch for ch in s)
-
-
 def names_any_term(text_col: str, terms: list[str]) -> F.Column:
     """True when the text contains any of ``terms`` as a whole word, ignoring case."""
     return F.lower(F.col(text_col)).rlike(term_pattern(terms))

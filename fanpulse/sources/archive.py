@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanpulse import schemas
+from fanpulse.functions.text import java_literal
 
 # Month folder names, exact case: the three-letter and the full English names.
 MONTH_NUMBERS: dict[str, int] = {
@@ -97,7 +98,7 @@ def read_archive_json(spark: SparkSession, paths: str | list[str], root: str | N
     path = F.col("_metadata.file_path")
     if root is not None:
         prefix = root.rstrip("/") + "/"
-        rel = F.regexp_extract(path, r"^.*?" + _escape(_strip_scheme(prefix)) + r"(.*)$", 1)
+        rel = F.regexp_extract(path, r"^.*?" + java_literal(_strip_scheme(prefix)) + r"(.*)$", 1)
         path = F.when(rel != "", rel).otherwise(path)
     return df.select(
         path.alias("page_path"),
@@ -126,10 +127,3 @@ def read_archive_periods(spark: SparkSession, root: str, periods: Iterable[str])
 
 def _strip_scheme(path: str) -> str:
     return path.split(":", 1)[1] if path.startswith("file:") else path
-
-
-def _escape(s: str) -> str:
-    out = []
-    for ch in s:
-        out.append("\\" + ch if ch in r"\.^$|?*+()[]{}" else ch)
-    return "".join(out)
