@@ -156,3 +156,28 @@ def test_a_backlog_is_split_into_bounded_batches(spark, scratch):
     q = run(lambda: jobs.start_tag_counts(spark, landing, out, ckpt, max_files=1))
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 3
     assert dict(jobs.read_tag_counts(spark, out).collect()) == {"ToComets": 3, "FromHerons": 2, "ToHerons": 2}
+
+
+def test_trending_windows_are_ranked_once_across_restarts(spark, scratch):
+    landing, out, ckpt = dirs(scratch)
+    ddl = "status_id long, created_at string, received_at string, screen_name string, lang string, text string"
+
+    def feed(rows):
+        # Made-up statuses of a match feed.
+        df = spark.createDataFrame(rows, ddl)
+        df = df.withColumns({"created_at": F.to_timestamp("created_at"), "received_at": F.to_timestamp("received_at")})
+        df.coalesce(1).write.mode("append").parquet(landing)
+
+    feed([(1, "2020-11-22 14:00:00", "2020-11-22 14:00:01", "a", "en", "#b #a #a"),
+          (2, "2020-11-22 14:00:30", "2020-11-22 14:00:31", "b", "en", "#c")])
+    run(lambda: jobs.start_trending_hashtags(spark, landing, out, ckpt, k=2))
+    feed([(3, "2020-11-22 14:40:00", "2020-11-22 14:40:01", "c", "en", "#a")])
+    run(lambda: jobs.start_trending_hashtags(spark, landing, out, ckpt, k=2))
+    feed([(4, "2999-01-01 00:00:00", "2999-01-01 00:00:00", "end", None, "#end")])
+    run(lambda: jobs.start_trending_hashtags(spark, landing, out, ckpt, k=2))
+    got = jobs.read_trending_hashtags(spark, out).collect()
+    keys = [(r["window_start"], r["rank"]) for r in got]
+    assert len(keys) == len(set(keys))
+    first = sorted((r["rank"], r["hashtag"], r["count"]) for r in got if r["window_start"].strftime("%H:%M:%S") == "14:00:00")
+    assert first == [(1, "#a", 2), (2, "#b", 1)]
+    assert len([r for r in got if r["hashtag"] == "#a" and r["window_start"].hour == 14 and r["window_start"].minute >= 39]) == 60
