@@ -4,6 +4,8 @@
   re-run of a batch after a failure rewrites the same folder, and readers take the latest one.
 - ranked windows: closed windows arrive whole in one append-mode batch, are ranked there and
   written to ``batch=<id>`` (again idempotent per batch id).
+- bounded landing files: each batch's rows written to ``batch=<id>`` as files of at most N rows,
+  idempotent per batch id, with no empty file.
 - file sinks: Spark's file sink, whose commit log ensures each batch's files appear once.
 """
 
