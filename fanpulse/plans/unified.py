@@ -38,7 +38,8 @@ ENGAGEMENT_INPUT = ("account", "created_at", "retweet_count", "favorite_count",
 
 def posts_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode archive pages (period folders), timeline rows and live lines into one canonical
-    posts table, write it as Parquet and return it read back."""
+    posts table, write it as Parquet partitioned by source (so readers of one source prune the
+    others) and return it read back."""
     path = out_dir or work_dir(spark, "posts")
     posts = (
         archive_to_posts(archive_pages(spark, tables_dir))
@@ -46,7 +47,7 @@ def posts_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
         .unionByName(envelopes_to_posts(envelopes(spark, tables_dir)))
         .select(*POST_COLUMNS)
     )
-    write_table(posts, path)
+    write_table(posts, path, partition_by=("source",))
     return spark.read.schema(POSTS).parquet(path)
 
 
