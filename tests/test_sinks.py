@@ -62,3 +62,16 @@ def test_export_files_are_bounded(spark, scratch):
     export_json_lines(df, path, max_records_per_file=3)
     sizes = sorted(len(open(f).read().splitlines()) for f in glob.glob(os.path.join(path, "*.json")))
     assert sizes == [1, 3, 3]
+
+
+def test_quarantine_and_validated_tables_split_every_row_once(spark, odd, scratch):
+    from fanpulse.plans.extract_reports import clean_metrics_extract, metrics_quarantine, read_validated_extract
+    from fanpulse.sources.tables import read_table
+
+    out = os.path.join(scratch, "extract")
+    bad = metrics_quarantine(spark, odd, out)
+    good = read_validated_extract(spark, out)
+    assert bad.count() + good.count() == read_table(spark, odd, "metrics_extract").count()
+    assert good.where("retweet_count is null or favorite_count is null or reply_count is null").count() == 0
+    clean = clean_metrics_extract(spark, odd).dropna(subset=["retweet_count", "favorite_count", "reply_count"])
+    assert sorted(map(tuple, good.collect()), key=str) == sorted(map(tuple, clean.collect()), key=str)
