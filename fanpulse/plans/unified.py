@@ -3,6 +3,7 @@ statistics, before/after comparisons, projections, top posts and rule tagging.""
 
 from __future__ import annotations
 
+import re
 import time
 
 from pyspark.errors import AnalysisException
@@ -73,23 +74,59 @@ def dedupe_posts(spark: SparkSession, tables_dir: str, table_dir: str | None = N
     return latest_version(spark, path, DEDUPED)
 
 
-def latest_version(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The newest ``version=`` folder of a versioned table, or None if the table does not exist."""
+# Ids are grouped into ranges of 2^52 for versioning; post ids that grow with time put new posts
+# into few recent ranges. There are at most 2^12 ranges.
+ID_RANGE_SHIFT = 52
+
+
+def _range_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """Newest ``version=`` folder of every id range in the table at ``path`` (from the listing)."""
     try:
-        versions = spark.read.schema(f"{schema}, version string").parquet(path)
+        files = spark.read.parquet(path).inputFiles()
     except AnalysisException:
+        return {}
+    newest: dict[int, str] = {}
+    for f in files:
+        m = re.search(r"/version=([0-9]+)/id_range=(-?[0-9]+)/", f)
+        if m:
+            r, v = int(m.group(2)), m.group(1)
+            if r not in newest or v > newest[r]:
+                newest[r] = v
+    return {r: f"{path}/version={v}/id_range={r}" for r, v in newest.items()}
+
+
+def latest_version(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The current rows of a table kept by ``upsert_version`` (None if it has none yet)."""
+    folders = _range_folders(spark, path)
+    if not folders:
         return None
-    newest = versions.agg(F.max("version").alias("version"))
-    return versions.join(F.broadcast(newest), "version").drop("version")
+    return spark.read.schema(schema).parquet(*folders.values())
 
 
 def upsert_version(spark: SparkSession, fresh: DataFrame, path: str, schema: str, key: tuple[str, ...]) -> None:
-    """Write a new version of the table at ``path``: rows of ``fresh`` replace rows with the same
-    key in the latest version, other rows are carried over. Earlier versions stay untouched, so a
-    reader never sees a half-written table and nothing is deleted."""
-    old = latest_version(spark, path, schema)
-    merged = fresh if old is None else merge_copies(fresh, old.select(*fresh.columns), key)
-    write_table(merged, f"{path}/version={time.time_ns():020d}")
+    """Merge ``fresh`` into the table at ``path``: rows of ``fresh`` replace rows with the same key,
+    other rows are carried over.
+
+    The table is kept as ``version=<time>/id_range=<r>/`` folders. Only the id ranges present in
+    ``fresh`` are merged and written as a new version; other ranges, and every earlier version,
+    are left untouched, so a reader never sees a half-written table and nothing is deleted.
+    """
+    ranged = fresh.withColumn("id_range", F.shiftright("id", ID_RANGE_SHIFT))
+    existing = _range_folders(spark, path)
+    merged = ranged
+    if existing:
+        # Materialised once: it is needed for the touched ranges and for the merge.
+        ranged = ranged.checkpoint(eager=True)
+        touched = {r[0] for r in ranged.select("id_range").distinct().collect()}
+        old_folders = [f for r, f in existing.items() if r in touched]
+        merged = ranged
+        if old_folders:
+            old = spark.read.schema(schema).parquet(*old_folders)
+            old = old.withColumn("id_range", F.shiftright("id", ID_RANGE_SHIFT))
+            merged = merge_copies(ranged, old.select(*ranged.columns), key)
+    # Contiguous id intervals per task: few files per range, and a large range is still split
+    # across tasks.
+    write_table(merged.repartitionByRange("id"), f"{path}/version={time.time_ns():020d}", partition_by=("id_range",))
 
 
 def _stats_by(posts: DataFrame, key, key_name: str, by: list[str]) -> DataFrame:

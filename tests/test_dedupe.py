@@ -15,3 +15,20 @@ def test_copies_match_a_direct_count_and_rerun_is_idempotent(spark, odd, scratch
     again = unified.dedupe_posts(spark, odd, scratch + "/posts").collect()
     assert len(again) == len(want)
     assert {(r["source"], r["id"]): r["copies"] for r in again} == dict(want)
+
+
+def test_an_increment_rewrites_only_the_id_ranges_it_touches(spark, scratch):
+    import glob
+    import os
+
+    path = os.path.join(scratch, "posts")
+    ddl = "source string, id long, copies long, created_at timestamp, text string"
+    # Made-up posts in two id ranges (ids 2^52 apart).
+    first = spark.createDataFrame([("archive", 1, 1, None, "a"), ("archive", 2**52 + 5, 2, None, "b")], ddl)
+    unified.upsert_version(spark, first, path, unified.DEDUPED, ("source", "id"))
+    again = spark.createDataFrame([("archive", 1, 3, None, "a2"), ("stream", 7, 1, None, "c")], ddl)
+    unified.upsert_version(spark, again, path, unified.DEDUPED, ("source", "id"))
+    rows = sorted((r["source"], r["id"], r["copies"], r["text"])
+                  for r in unified.latest_version(spark, path, unified.DEDUPED).collect())
+    assert rows == [("archive", 1, 3, "a2"), ("archive", 2**52 + 5, 2, "b"), ("stream", 7, 1, "c")]
+    assert len(glob.glob(os.path.join(path, "version=*", "id_range=1"))) == 1  # never rewritten
