@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fanpulse.functions import day_of, month_of
 from fanpulse.operators.engagement import timeline_stats
 from fanpulse.operators.filters import originals
+from fanpulse.operators.labels import with_labels
 from fanpulse.operators.posts import timeline_to_posts
 from fanpulse.operators.ranking import timeline_pages
 from fanpulse.plans.common import timeline
@@ -37,7 +38,7 @@ def timeline_report_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
         path = f"{root}/{grain}"
         write_report_csv(timeline_report(posts, grain), path, ["account", "date"])
         back = spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
-        back = back.select("account", F.lit(grain).alias("grain"), *back.columns[1:])
+        back = with_labels(back, grain=grain).select("account", "grain", *back.columns[1:])
         out = back if out is None else out.unionByName(back)
     return out
 
