@@ -12,7 +12,8 @@ Layout:
 - ``operators``: ``DataFrame -> DataFrame`` building blocks (filters, aggregates, rankings, tagging).
 - ``sinks``: writers for extracts, reports and exports.
 - ``streaming``: Structured Streaming readers, stateful queries and a replay runner.
-- ``plans``: end-to-end jobs taking ``(spark, tables_dir)`` and returning a DataFrame.
+- ``plans``: end-to-end jobs taking ``(spark, tables_dir)`` and returning a DataFrame; any of them
+  runs from the command line with ``python -m fanpulse <job> <tables_dir> <out_dir>``.
 """
 
 __version__ = "0.1.0"
