@@ -181,3 +181,12 @@ def test_trending_windows_are_ranked_once_across_restarts(spark, scratch):
     first = sorted((r["rank"], r["hashtag"], r["count"]) for r in got if r["window_start"].strftime("%H:%M:%S") == "14:00:00")
     assert first == [(1, "#a", 2), (2, "#b", 1)]
     assert len([r for r in got if r["hashtag"] == "#a" and r["window_start"].hour == 14 and r["window_start"].minute >= 39]) == 60
+
+
+def test_pre_aggregated_windows_equal_direct_windows(spark, sf0001):
+    from fanpulse.sources.tables import read_table
+
+    feed = read_table(spark, sf0001, "statuses")
+    direct = ops.hashtag_windows(feed, pre_aggregate=False)
+    staged = ops.hashtag_windows(feed, pre_aggregate=True)
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, staged.collect()))
