@@ -39,7 +39,11 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return str(DATA / "odd")
+    """The small copy of the tables with nulls, repeated rows and repeated keys, if present."""
+    folder = DATA / "odd"
+    if not folder.is_dir():
+        pytest.skip("no odd-rows tables next to the scale factors")
+    return str(folder)
 
 
 @pytest.fixture()
