@@ -12,6 +12,7 @@ from __future__ import annotations
 import calendar
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,11 +119,30 @@ def archive_period_globs(root: str, periods: Iterable[str]) -> list[str]:
     return globs
 
 
+def archive_period_glob(root: str, periods: Iterable[str]) -> str:
+    """One glob covering every requested period's month folders (short and long names)."""
+    folders = []
+    for period in sorted(set(periods)):
+        year, month = period.split("-")
+        m = int(month)
+        folders.append(f"{year}/{{{calendar.month_abbr[m]},{calendar.month_name[m]}}}")
+    return f"{root.rstrip('/')}/*-Posts-Data/{{{','.join(folders)}}}/*"
+
+
 def read_archive_periods(spark: SparkSession, root: str, periods: Iterable[str]) -> DataFrame:
     """Read only the requested months' page files under ``root``; copies and other months are not
-    listed at all. Same columns as ``read_archive_json``."""
-    globs = archive_period_globs(root, periods)
-    return read_archive_json(spark, globs, root=root)
+    listed at all. Same columns as ``read_archive_json``; no matching file gives no row."""
+    try:
+        return read_archive_json(spark, archive_period_glob(root, periods), root=root)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+        empty = spark.createDataFrame([], schemas.ARCHIVE_PAGE_FILE)
+        return empty.select(
+            F.lit(None).cast("string").alias("page_path"),
+            "results",
+            F.col("requestParameters").alias("request_parameters"),
+        )
 
 
 def _strip_scheme(path: str) -> str:
