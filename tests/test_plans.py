@@ -72,3 +72,13 @@ def test_post_rankings_carry_no_text(spark, sf0001):
     p = plan(post_rankings(spark, sf0001))
     assert "text" not in p and "SortAggregate" not in p
     assert "LeftSemi, BuildRight" in plan(unified.account_top_posts(spark, sf0001))
+
+
+def test_sliding_windows_expand_per_second_counts(spark, sf0001):
+    from fanpulse.sources.tables import read_table
+    from fanpulse.streaming.operators import hashtag_windows
+
+    p = plan(hashtag_windows(read_table(spark, sf0001, "statuses")))
+    below_expand = p[p.index("Expand"):]
+    assert "HashAggregate" in below_expand  # the per-second counts are formed before the expansion
+    assert "EvalPython" not in p
