@@ -2,11 +2,19 @@
 built from Spark's built-in functions, so it stays inside whole-stage code generation."""
 
 from fanpulse.functions.casts import int_or_null, invalid_columns, is_integer_text
-from fanpulse.functions.stats import mean_half_up, ratio_half_up, relative_change
+from fanpulse.functions.stats import (
+    arg_max_id,
+    arg_max_key,
+    arg_max_value,
+    mean_half_up,
+    ratio_half_up,
+    relative_change,
+)
 from fanpulse.functions.text import (
     WHITESPACE,
     WORD_CHAR,
     hashtags,
+    java_literal,
     regex_literal,
     whitespace_tokens,
     word_runs,
@@ -26,6 +34,9 @@ __all__ = [
     "WHITESPACE",
     "WORD_CHAR",
     "archive_time",
+    "arg_max_id",
+    "arg_max_key",
+    "arg_max_value",
     "clock_minute",
     "day_of",
     "epoch_ms_to_ts",
@@ -34,6 +45,7 @@ __all__ = [
     "invalid_columns",
     "is_integer_text",
     "iso_time",
+    "java_literal",
     "mean_half_up",
     "month_index",
     "month_of",
