@@ -75,3 +75,24 @@ def test_quarantine_and_validated_tables_split_every_row_once(spark, odd, scratc
     assert good.where("retweet_count is null or favorite_count is null or reply_count is null").count() == 0
     clean = clean_metrics_extract(spark, odd).dropna(subset=["retweet_count", "favorite_count", "reply_count"])
     assert sorted(map(tuple, good.collect()), key=str) == sorted(map(tuple, clean.collect()), key=str)
+
+
+def test_empty_part_files_are_removed_but_markers_stay(scratch):
+    from fanpulse.streaming.sinks import remove_empty_files
+
+    folder = os.path.join(scratch, "batch")
+    os.makedirs(folder)
+    for name, text in (("part-0.json", ""), ("part-1.json", '{"a":1}\n'), ("_SUCCESS", ""), (".hidden", "")):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    remove_empty_files(folder)
+    assert sorted(os.listdir(folder)) == [".hidden", "_SUCCESS", "part-1.json"]
+
+
+def test_latest_snapshot_is_the_highest_epoch(spark, scratch):
+    from fanpulse.streaming.sinks import read_latest_snapshot
+
+    for epoch, n in ((2, 20), (10, 100), (9, 90)):
+        spark.createDataFrame([("t", n)], "tag string, count long").write.parquet(
+            os.path.join(scratch, f"epoch={epoch:012d}"))
+    assert [tuple(r) for r in read_latest_snapshot(spark, scratch, "tag string, count bigint").collect()] == [("t", 100)]
