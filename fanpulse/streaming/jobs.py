@@ -35,6 +35,7 @@ def start_tag_counts(spark: SparkSession, capture_dir: str, out_dir: str, checkp
 
 
 def read_tag_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest running counts per rule tag."""
     return sinks.read_latest_snapshot(spark, out_dir, TAG_COUNTS)
 
 
@@ -47,6 +48,7 @@ def start_minute_counts(spark: SparkSession, capture_dir: str, out_dir: str, che
 
 
 def read_minute_counts(spark: SparkSession, out_dir: str, one_tag: bool = False) -> DataFrame:
+    """The latest running counts per tag and minute (per minute with ``one_tag``)."""
     return sinks.read_latest_snapshot(spark, out_dir, ONE_TAG_MINUTE_COUNTS if one_tag else MINUTE_COUNTS)
 
 
@@ -59,6 +61,7 @@ def start_minute_windows(spark: SparkSession, capture_dir: str, out_dir: str, ch
 
 
 def read_minute_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every closed one-minute window written so far."""
     return spark.read.schema("window_start timestamp, tag string, count bigint").parquet(out_dir)
 
 
@@ -72,6 +75,7 @@ def start_hashtag_windows(spark: SparkSession, feed_dir: str, out_dir: str, chec
 
 
 def read_hashtag_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every closed sliding hashtag window written so far."""
     return spark.read.schema(
         "window_start timestamp, window_end timestamp, hashtag string, count bigint"
     ).parquet(out_dir)
@@ -88,6 +92,7 @@ def start_trending_hashtags(spark: SparkSession, feed_dir: str, out_dir: str, ch
 
 
 def read_trending_hashtags(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ranked top hashtags of every closed window written so far."""
     df = spark.read.schema(
         "window_start timestamp, window_end timestamp, hashtag string, count bigint, rank int, batch string"
     ).parquet(out_dir)
@@ -103,6 +108,7 @@ def start_unique_posts(spark: SparkSession, capture_dir: str, out_dir: str, chec
 
 
 def read_unique_posts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The de-duplicated live posts written so far."""
     return spark.read.schema(
         "id string, author_id string, created_at string, text string, tags array<string>"
     ).parquet(out_dir)
@@ -117,6 +123,7 @@ def start_live_posts(spark: SparkSession, capture_dir: str, posts_dir: str, chec
 
 
 def read_live_posts(spark: SparkSession, posts_dir: str) -> DataFrame:
+    """The live posts appended to the posts table so far."""
     return spark.read.schema(
         "id bigint, source string, author string, created_at timestamp, text string, tags array<string>"
     ).parquet(posts_dir)
@@ -131,6 +138,7 @@ def start_capture_landing(spark: SparkSession, capture_dir: str, landing_dir: st
 
 
 def read_landed_capture(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The landed capture files read back as flat rows."""
     env = spark.read.schema(schemas.ENVELOPE).json(landing_dir)
     return env.select(
         F.col("data.id").alias("id"),
@@ -181,6 +189,7 @@ def start_feed_landing(spark: SparkSession, feed_dir: str, terms: DataFrame, lan
 
 
 def read_landed_feed(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The landed feed files read back."""
     return spark.read.schema(
         "status_id bigint, created_ms bigint, screen_name string, lang string, text string"
     ).json(landing_dir)
