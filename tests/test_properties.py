@@ -126,3 +126,33 @@ def test_whole_word_matching(spark, texts):
     got = sorted((r["i"], r["term"], r["occurrences"]) for r in found.collect())
     want = sorted((i, term, occurrences(t, term)) for i, t in rows for term in terms if occurrences(t, term))
     assert got == want
+
+
+DAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
+ARCHIVE_TIMES = st.one_of(
+    st.builds(
+        lambda d, m, day, h, mi, s, off, y: f"{d} {m} {day:02d} {h:02d}:{mi:02d}:{s:02d} {off} {y}",
+        st.sampled_from(DAYS + ["Xyz"]), st.sampled_from([calendar.month_abbr[i] for i in range(1, 13)] + ["Foo"]),
+        st.integers(1, 31), st.integers(0, 23), st.integers(0, 59), st.integers(0, 59),
+        st.sampled_from(["+0000", "+0100"]), st.integers(2018, 2021),
+    ),
+    st.sampled_from(["", "Sun Mar 01 12:00:00 +0000", "2020-03-01T12:00:00Z"]),
+)
+
+
+def py_archive_time(s: str):
+    import datetime as dt
+
+    try:
+        return dt.datetime.strptime(s, "%a %b %d %H:%M:%S +0000 %Y")
+    except ValueError:
+        return None
+
+
+@FEW
+@given(st.lists(ARCHIVE_TIMES, min_size=1, max_size=60))
+def test_archive_times_parse_like_strptime(spark, values):
+    from fanpulse.functions import archive_time
+
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v string").select(archive_time("v")).collect()]
+    assert got == [py_archive_time(v) for v in values]
