@@ -49,7 +49,7 @@ def posts_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
         .select(*POST_COLUMNS)
     )
     write_table(posts, path, partition_by=("source",))
-    return spark.read.schema(POSTS).parquet(path)
+    return spark.read.schema(POSTS).parquet(path).select(*POST_COLUMNS)
 
 
 def all_source_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -190,6 +190,7 @@ def start_feed_landing(spark: SparkSession, feed_dir: str, terms: DataFrame, lan
 
 def read_landed_feed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landed feed files read back."""
+    cols = ("status_id", "created_ms", "screen_name", "lang", "text")
     return spark.read.schema(
         "status_id bigint, created_ms bigint, screen_name string, lang string, text string"
-    ).json(landing_dir)
+    ).json(landing_dir).select(*cols)

@@ -59,8 +59,11 @@ def normalise(rows, cols: list[str]) -> Counter:
 
 
 def compare(spark_df, name: str, tables_dir: str) -> tuple[bool, str]:
-    """Equal as multisets of rows (columns matched by name, floats to 9 significant digits)."""
+    """Same columns in the same order, and equal as multisets of rows (floats to 9 significant
+    digits)."""
     cols, ref = duck_rows(reference_sql(name), tables_dir)
+    if list(spark_df.columns) != cols:
+        return False, f"columns {spark_df.columns} instead of {cols}"
     got = normalise(spark_df.select(*cols).collect(), cols)
     want = normalise(ref, cols)
     if got == want:
