@@ -32,3 +32,14 @@ def test_an_increment_rewrites_only_the_id_ranges_it_touches(spark, scratch):
                   for r in unified.latest_version(spark, path, unified.DEDUPED).collect())
     assert rows == [("archive", 1, 3, "a2"), ("archive", 2**52 + 5, 2, "b"), ("stream", 7, 1, "c")]
     assert len(glob.glob(os.path.join(path, "version=*", "id_range=1"))) == 1  # never rewritten
+
+
+def test_posts_table_keeps_the_canonical_column_order(spark, scratch):
+    import os
+
+    from fanpulse.operators.posts import POST_COLUMNS
+    from tests.conftest import DATA
+
+    posts = unified.posts_table_job(spark, str(DATA / "sf0.001"), os.path.join(scratch, "posts"))
+    assert tuple(posts.columns) == POST_COLUMNS
+    assert os.path.isdir(os.path.join(scratch, "posts", "source=stream"))
