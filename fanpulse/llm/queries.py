@@ -2,24 +2,53 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanpulse.llm import language, quality
+from fanpulse.llm.language import is_held_out
 from fanpulse.llm.mixing import interleave
 from fanpulse.llm.packing import pack
+from fanpulse.llm.rules import apply_rules
 from fanpulse.llm.tokencount import count_tokens
 from fanpulse.sources.tables import table_path
 
 #: Longest text, in tokens, that a training sequence takes.
 CONTEXT_TOKENS = 4096
+#: Score from which a document counts as good.
+GOOD_SCORE = 0.7
 #: Blocks per cycle of the mix: the crawl's largest source counts four times, its second largest twice.
 SOURCE_SHARES = {"src0": 4, "src1": 2}
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table. Python workers of a local session then find this package where it was imported from."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is a good one, by a model that never saw the held-out quarter."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    weights = quality.train(docs, read(spark, tables_dir, "labels").where(~is_held_out()))
+    scored = quality.score(docs.withColumn("held_out", is_held_out()), weights)
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, by a model that never saw the held-out quarter."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.where(~is_held_out()))
+    return language.identify(docs.select("doc_id", is_held_out().alias("held_out"), "text"), model).drop("text")
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents the proven quality rules keep, with the measures they are judged by."""
+    return apply_rules(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in a mix of all sources by target weight."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "source")
