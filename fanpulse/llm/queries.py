@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fanpulse.llm import language, quality
 from fanpulse.llm.language import is_held_out
 from fanpulse.llm.mixing import interleave
+from fanpulse.llm.neardup import near_duplicates
+from fanpulse.llm.neighbours import nearest
 from fanpulse.llm.packing import pack
 from fanpulse.llm.rules import apply_rules
 from fanpulse.llm.tokencount import count_tokens
@@ -44,6 +46,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify(docs.select("doc_id", is_held_out().alias("held_out"), "text"), model).drop("text")
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one."""
+    return nearest(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents the proven quality rules keep, with the measures they are judged by."""
     return apply_rules(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
@@ -65,3 +72,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
     packed = pack(read(spark, tables_dir, "documents"), size=CONTEXT_TOKENS)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-equal documents that each document belongs to, and the one that each group keeps."""
+    return near_duplicates(read(spark, tables_dir, "documents"))
