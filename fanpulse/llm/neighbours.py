@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 #: Vectors of the sample by which the hashing is fitted, and those of them that serve as queries.
 SAMPLE, SAMPLE_QUERIES = 4_000, 200
-#: Vectors and queries that meet in one task at a time; larger cells are compared in several blocks.
+#: Vectors and queries that meet in one task at a time. Cells are gathered into regions of about this size, so
+#: that a query's candidates from many cells are merged before they are sent on; larger ones are split.
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 4_000
 #: Vectors for each cell, roughly, from which on the cells are cut once more; and the most projections.
 CELL_VECTORS, MOST_PROJECTIONS = 4_000, 8
@@ -45,6 +46,7 @@ class Hashing:
     projections: int
     largest: float
     radius: float
+    regions: int = 1
     tables: int = 2
     target: float = 0.75
 
@@ -106,28 +108,42 @@ def fit(vectors: DataFrame, dimensions: int, k: int) -> Hashing:
     nearness = np.sort(queries @ sample.T / largest, axis=1)[:, ::-1][:, min(k, len(sample) - 1)]
     radius = math.sqrt(max(2 - 2 * float(np.median(nearness)), 1e-4))
     projections = max(0, min(MOST_PROJECTIONS, int(math.log2(max(1, size["n"] / CELL_VECTORS)))))
-    return Hashing(dimensions, projections, largest, radius)
+    return Hashing(dimensions, projections, largest, radius, regions=max(1, 2 * size["n"] // BLOCK_VECTORS))
+
+
+def _best_in_cell(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray, k: int) -> Iterator[tuple]:
+    """Per query, the ids (ascending) and scores of its ``k`` best vectors of one cell."""
+    for first in range(0, len(q), 256):
+        for i, row in enumerate(q[first : first + 256] @ x.T, first):
+            row[ids == query_ids[i]] = -np.inf
+            least = np.partition(row, len(row) - k)[len(row) - k] if len(row) > k else -np.inf
+            slack = 1e-9 * max(1.0, abs(least)) if np.isfinite(least) else 0.0
+            near = np.flatnonzero((row >= least - slack) & (row > -np.inf))
+            exact = (x[near] * q[i]).sum(axis=1)  # the same order of additions for every pair
+            best = np.argsort(-exact, kind="stable")[:k]
+            yield np.full(len(best), query_ids[i]), ids[near[best]], exact[best]
 
 
 def _best(index: pa.Table, probes: pa.Table, dimensions: int, k: int) -> pa.Table:
-    """Each query's ``k`` best vectors of one block, ties to the smaller id."""
-    out = []
+    """Each query's ``k`` best vectors in the cells that it visits in one block, ties to the smaller id."""
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(index) and len(probes):
-        order = np.argsort(index["id"].to_numpy(), kind="stable")
-        ids, x = index["id"].to_numpy()[order], matrix(index["vector"], dimensions)[order]
-        query_ids, q = probes["id"].to_numpy(), matrix(probes["vector"], dimensions)
-        for first in range(0, len(q), 256):
-            rough = q[first : first + 256] @ x.T
-            for i, row in enumerate(rough, first):
-                row[ids == query_ids[i]] = -np.inf
-                least = np.partition(row, len(row) - k)[len(row) - k] if len(row) > k else -np.inf
-                slack = 1e-9 * max(1.0, abs(least)) if np.isfinite(least) else 0.0
-                near = np.flatnonzero((row >= least - slack) & (row > -np.inf))
-                exact = (x[near] * q[i]).sum(axis=1)  # the same order of additions for every pair
-                best = np.argsort(-exact, kind="stable")[:k]
-                out.append((np.full(len(best), query_ids[i]), ids[near[best]], exact[best]))
-    columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-    return pa.table({"query_id": pa.array(columns[0], pa.int64()), "id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
+        index = index.sort_by([("cell", "ascending"), ("id", "ascending")])
+        cells, ids, x = index["cell"].to_numpy(), index["id"].to_numpy(), matrix(index["vector"], dimensions)
+        asked, query_ids, q = probes["cell"].to_numpy(), probes["id"].to_numpy(), matrix(probes["vector"], dimensions)
+        for cell in np.unique(asked):
+            first, end = np.searchsorted(cells, [cell, cell + 1])
+            if end > first:
+                out += _best_in_cell(ids[first:end], x[first:end], query_ids[asked == cell], q[asked == cell], k)
+    query, found, score = (np.concatenate(c) for c in zip(*out))
+    order = np.lexsort((found, -score, query))
+    query, found, score = query[order], found[order], score[order]
+    new = np.ones(len(query), bool)  # both tables may have found the same vector
+    new[1:] = (query[1:] != query[:-1]) | (found[1:] != found[:-1])
+    query, found, score = query[new], found[new], score[new]
+    first_of_query = np.searchsorted(query, query)
+    best = np.arange(len(query)) - first_of_query < k
+    return pa.table({"query_id": query[best], "id": found[best], "score": score[best]})
 
 
 def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding", k: int = 20) -> DataFrame:
@@ -158,8 +174,10 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     schema = "cell long, id long, vector binary"
     index = rows.select("id", "vector").mapInArrow(functools.partial(dealt, probing=False), schema)
     probes = rows.where("q").select("id", "vector").mapInArrow(functools.partial(dealt, probing=True), schema)
-    blocks = index.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("parts")).join(
-        probes.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_parts")), "cell")
+    region = F.pmod(F.xxhash64("cell"), F.lit(hashing.regions)).alias("region")
+    index, probes = index.select("*", region), probes.select("*", region)
+    blocks = index.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("parts")).join(
+        probes.groupBy("region").agg(F.ceil(F.approx_count_distinct("id") / BLOCK_QUERIES).alias("query_parts")), "region")
 
     def part(of: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(of))
@@ -167,9 +185,9 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     def every(of: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
 
-    index = index.join(blocks, "cell").select("cell", part("parts").alias("a"), every("query_parts").alias("b"), "id", "vector")
-    probes = probes.join(blocks, "cell").select("cell", every("parts").alias("a"), part("query_parts").alias("b"), "id", "vector")
-    found = index.groupBy("cell", "a", "b").cogroup(probes.groupBy("cell", "a", "b")).applyInArrow(
+    index = index.join(blocks, "region").select("region", "cell", part("parts").alias("a"), every("query_parts").alias("b"), "id", "vector")
+    probes = probes.join(blocks, "region").select("region", "cell", every("parts").alias("a"), part("query_parts").alias("b"), "id", "vector")
+    found = index.groupBy("region", "a", "b").cogroup(probes.groupBy("region", "a", "b")).applyInArrow(
         lambda x, q: _best(x, q, dimensions, k), "query_id long, id long, score double")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     merged = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
