@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse.llm.components import connected_components
@@ -52,23 +52,29 @@ def summarise(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(each, "id long, n_shingles long, set_hash long, tokens array<long>")
 
 
-def nodes(sets: DataFrame) -> DataFrame:
-    """Where the trees bring documents (id, tokens) together: id, and the node and piece of a comparison."""
-    rows = sets.select("id", F.posexplode(F.transform(
+def nodes(sets: DataFrame, percent: int) -> DataFrame:
+    """Where the trees bring documents (id, n_shingles, tokens) together: id, and the node and piece of a comparison.
+
+    Documents of a small node stay out of it if no other one there is near enough in size to be similar.
+    """
+    rows = sets.select("id", "n_shingles", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("tokens", t * PER_TREE + 1, PER_TREE))).alias("tree", "tokens"))
     rows = rows.withColumn("node", F.col("tree").cast("long"))
+    by_size = Window.partitionBy("node").orderBy("n_shingles", "id")
     ready, used = [], 0
     for level, branches in enumerate(BRANCHES):
         paths = F.array_distinct(F.array(*[F.xxhash64("node", F.lit(k), F.get("tokens", F.lit(k))) for k in range(used, used + branches)]))
-        rows = rows.select("id", "tree", "tokens", F.explode(paths).alias("node"))
+        rows = rows.select("id", "n_shingles", "tree", "tokens", F.explode(paths).alias("node"))
         counts = rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         rows = rows.join(counts, "node")
         used += branches
         if level < len(BRANCHES) - 1:
-            ready.append(rows.where(F.col("size") <= SMALL_NODE))
+            ready.append(rows.where(F.col("size") <= SMALL_NODE).select("*", (
+                (100 * F.lag("n_shingles").over(by_size) >= percent * F.col("n_shingles"))
+                | (percent * F.lead("n_shingles").over(by_size) <= 100 * F.col("n_shingles"))).alias("comparable")))
             rows = rows.where(F.col("size") > SMALL_NODE).drop("size")
     for others in ready:
-        rows = rows.unionByName(others)
+        rows = rows.unionByName(others.where("comparable").drop("comparable"))
     pieces = F.ceil(F.col("size") / MOST_COMPARED)
     own = F.array(F.pmod(F.xxhash64("id", "tree"), pieces))
     shared = F.pmod(F.xxhash64("id"), F.col("size")) < SHARED
@@ -103,13 +109,24 @@ def similar_in_node(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> It
         left = np.setdiff1d(left, found, assume_unique=True)
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """The upper five bytes of each hash; two shingles of a pair of documents agree in them by chance once in 10**12."""
+    return np.ascontiguousarray(shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:]).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view("<u8").ravel()
+
+
 def find_links(docs: DataFrame, where: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between the ids that meet in a node, confirmed on the full sets of ``docs`` (id, text)."""
     places = where.groupBy("id").agg(F.collect_list(F.xxhash64("node", "piece")).alias("places"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([s.tobytes() for s in shingle_sets(batch.column(1).cast(pa.binary()).to_pylist())], pa.binary())
+            found = pa.array([packed(s) for s in shingle_sets(batch.column(1).cast(pa.binary()).to_pylist())], pa.binary())
             repeats = pc.list_parent_indices(batch.column(2))
             for first in range(0, len(repeats), 2_000):  # large sets go to many places: in small batches
                 part = repeats[first : first + 2_000]
@@ -118,7 +135,7 @@ def find_links(docs: DataFrame, where: DataFrame, percent: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, shingles in by_place(batches):
-            links = list(similar_in_node(np.array(ids), [np.frombuffer(s, np.uint64) for s in shingles], percent))
+            links = list(similar_in_node(np.array(ids), [unpacked(s) for s in shingles], percent))
             if links:
                 a, b = zip(*links)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -160,7 +177,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     summary.write.parquet(path)
     summary = docs.sparkSession.read.parquet(path)
     classes = summary.where("n_shingles > 0").groupBy("n_shingles", "set_hash").agg(F.min(F.struct("id", "tokens")).alias("least"))
-    links = find_links(rows, nodes(classes.select("least.*")), percent)
+    links = find_links(rows, nodes(classes.select("n_shingles", "least.*"), percent), percent)
     components = connected_components(links)
     members = classes.select("n_shingles", "set_hash", F.col("least.id").alias("node")).join(components, "node", "left").select(
         "n_shingles", "set_hash", F.coalesce("component", "node").alias("component"))

@@ -13,6 +13,7 @@ from fanpulse.llm.mixing import interleave
 from fanpulse.llm.neardup import near_duplicates
 from fanpulse.llm.neighbours import nearest
 from fanpulse.llm.packing import pack
+from fanpulse.llm.repeats import remove_repeats
 from fanpulse.llm.rules import apply_rules
 from fanpulse.llm.tokencount import count_tokens
 from fanpulse.sources.tables import table_path
@@ -77,3 +78,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-equal documents that each document belongs to, and the one that each group keeps."""
     return near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a checksum of what is left of it."""
+    cleaned = remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select(
+        "doc_id", "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_text", 256).alias("kept_sha256"))
