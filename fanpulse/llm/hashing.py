@@ -10,6 +10,7 @@ import functools
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -36,7 +37,14 @@ def powers(base: int, n: int) -> np.ndarray:
     return _powers(base, max(1 << 16, 1 << (n - 1).bit_length()))[:n]
 
 
-def groups(texts: list, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made from a batch stays small too."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
+def groups(texts: list, most_bytes: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Ranges of texts with about ``most_bytes`` together; a longer text has a range of its own."""
     first = size = 0
     for i, text in enumerate(texts):

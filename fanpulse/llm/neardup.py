@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse.llm.components import connected_components
+from fanpulse.llm.hashing import slices
 from fanpulse.llm.shingles import shingle_sets
 from fanpulse.session import work_dir
 
@@ -37,7 +38,7 @@ def summarise(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (id, text): the size of its set, a hash of the set, and its minwise tokens."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, sums, tokens = [], [], []
             for shingles in shingle_sets(batch.column(1).cast(pa.binary()).to_pylist()):
                 sizes.append(len(shingles))
@@ -125,7 +126,7 @@ def find_links(docs: DataFrame, where: DataFrame, percent: int) -> DataFrame:
     places = where.groupBy("id").agg(F.collect_list(F.xxhash64("node", "piece")).alias("places"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = pa.array([packed(s) for s in shingle_sets(batch.column(1).cast(pa.binary()).to_pylist())], pa.binary())
             repeats = pc.list_parent_indices(batch.column(2))
             for first in range(0, len(repeats), 2_000):  # large sets go to many places: in small batches

@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.llm.hashing import Joined, groups
+from fanpulse.llm.hashing import Joined, groups, slices
 from fanpulse.session import work_dir
 
 LENGTH = 400
 #: Length of the strings whose smallest hash is the key of a longer one.
 INNER = 128
+#: Suffixes that come into an index together.
+BATCH = 500_000
 
 
 def stretches(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -66,6 +68,8 @@ class SuffixIndex:
         self.size += len(new)
         equal = np.flatnonzero(new[1:] == new[:-1])
         self.repeated[places[equal]] = self.repeated[places[equal + 1]] = True
+        if not len(new):
+            return
         for known, known_places in self.levels:
             at = np.minimum(np.searchsorted(known, new), len(known) - 1)
             match = known[at] == new
@@ -80,19 +84,23 @@ class SuffixIndex:
 
 def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The spans (id, start, end) covered by suffixes that another row (key, id, start, bytes) has as well."""
-    index, ids, starts, lengths = SuffixIndex(), [], [], []
-    for batch in batches:
+    index, ids, starts, lengths, new = SuffixIndex(), [], [], [], []
+    for batch in slices(batches, 2_000):
         texts = batch.column(3).to_pylist()
         ids.append(batch.column(1).to_numpy())
         starts.append(batch.column(2).to_numpy())
-        for first, last in groups(texts, 1 << 21):
+        for first, last in groups(texts):
             joined = Joined(texts[first:last])
             counts = joined.ends - joined.starts - LENGTH + 1
             at = np.repeat(joined.starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            index.add(joined.range_hashes(at, at + LENGTH))
+            new.append(joined.range_hashes(at, at + LENGTH))
             lengths.append(counts)
+            if sum(map(len, new)) >= BATCH:
+                index.add(np.concatenate(new))
+                new = []
     if not ids:
         return
+    index.add(np.concatenate([*new, np.zeros(0, np.uint64)]))
     ids, starts, lengths = np.concatenate(ids), np.concatenate(starts), np.concatenate(lengths)
     first_of_row = np.cumsum(lengths) - lengths
     repeated = index.repeated[: index.size]
@@ -125,7 +133,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], whole.alias("_text"), F.xxhash64(*[F.col(f"`{c}`") for c in kept], whole).alias("_id"))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys = [[]] * len(batch)
             for i, found, _, several in stretches(batch.column(3).to_pylist()):
                 keys[i] = np.concatenate([found, several])
@@ -141,7 +149,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     wanted = keys.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts, wanted_keys = batch.column(1).to_pylist(), batch.column(2)
             out = []
             for i, found, cuts, _ in stretches(texts):
@@ -161,7 +169,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     removed = spans.unionByName(all_gone).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans"))
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             kept_texts, merged = [], []
             for whole_text, row_spans in zip(batch.column(len(kept)).to_pylist(), batch.column(len(kept) + 1).to_pylist()):
                 joined, parts, at = [], [], 0
