@@ -22,7 +22,9 @@ FEATURES = 1 << 12
 UNDETERMINED = "und"
 #: Languages that a model can tell apart, and texts it learns each of them from.
 MOST_LANGUAGES = 500
-TEXTS_PER_LANGUAGE = 1_000
+TEXTS_PER_LANGUAGE = 1_024
+#: Parts in which a language's texts are chosen, so that a common one isn't ranked by one task.
+PARTS = 64
 
 
 def features(texts: pa.Array) -> np.ndarray:
@@ -71,8 +73,8 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", language: st
     executors.
     """
     known = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    order = Window.partitionBy(language).orderBy(F.xxhash64(key), key)
-    chosen = known.select(key, language).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= TEXTS_PER_LANGUAGE)
+    order = Window.partitionBy(language, F.pmod(F.xxhash64(key), F.lit(PARTS))).orderBy(F.xxhash64(key), key)
+    chosen = known.select(key, language).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= TEXTS_PER_LANGUAGE // PARTS)
     texts = known.select(key, text).join(F.broadcast(chosen.select(key, F.col(language).alias("_language"))), key)
 
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,8 @@ def shingle_sets(texts: list[bytes | None]) -> Iterator[np.ndarray]:
         bounds = np.searchsorted(starts, np.append(joined.starts, len(joined.data)))
         runs = np.zeros(len(words), np.uint64)
         for k in range(WORDS):
-            runs[: len(words) - k] = runs[: len(words) - k] * np.uint64(0x9E3779B97F4A7C15) + words[k:]
+            n = max(0, len(words) - k)
+            runs[:n] = runs[:n] * np.uint64(0x9E3779B97F4A7C15) + words[k:]
         runs = mix(runs)
         for start, end in zip(bounds[:-1], bounds[1:]):
             if end - start >= WORDS:
