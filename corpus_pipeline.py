@@ -11,8 +11,12 @@ from fanpulse.llm.neardup import near_duplicates
 from fanpulse.llm.packing import pack
 from fanpulse.llm.queries import CONTEXT_TOKENS, SOURCE_SHARES, read
 from fanpulse.llm.repeats import remove_repeats
+from fanpulse.operators.lookups import small_side
 from fanpulse.session import work_dir
 
+#: Dropped documents whose keys (8 bytes each) are sent to all tasks; more of them are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a language: those without a letter, or of which no language has half the likelihood, go."""
@@ -24,7 +28,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose five-word shingle sets are at least 80 % alike."""
     copies = near_duplicates(docs, percent=80).where("not kept").select("doc_id")
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small_side(copies, MOST_BROADCAST), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
