@@ -32,6 +32,9 @@ def archive_time(c: Column | str) -> Column:
     return F.when(s.rlike(ARCHIVE_TIME_SHAPE), parsed)
 
 
+ISO_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+
+
 def epoch_ms_to_ts(c: Column | str) -> Column:
     """Epoch milliseconds to a timestamp."""
     return F.timestamp_millis(_c(c))
@@ -43,8 +46,10 @@ def ts_to_epoch_ms(c: Column | str) -> Column:
 
 
 def iso_time(c: Column | str) -> Column:
-    """ISO-8601 text to a timestamp (a trailing ``Z`` or offset is honoured); null if unparsable."""
-    return F.try_to_timestamp(_c(c))
+    """ISO-8601 text to a timestamp: a full date, ``T``, a clock time, and ``Z`` or an offset, if any (else UTC);
+    null for anything else, as for a clock time without a date."""
+    s = _c(c)
+    return F.when(s.rlike(ISO_TIME_SHAPE), F.try_to_timestamp(s))
 
 
 def day_of(ts: Column | str) -> Column:

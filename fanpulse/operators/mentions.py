@@ -5,8 +5,9 @@ term: a term can only occur where its first word run (letters, digits, underscor
 complete word run of the text. Each text's distinct word runs are narrowed to the terms' keys in
 the row (when the key list is of bounded size), exploded and joined to the terms; only those
 candidate pairs are checked with an exact regular expression. The join key is a word, so a large
-term list shuffles on words, and a small one is broadcast. A term without any word character has
-no key and is not matched.
+term list shuffles on words, and a small one is broadcast. A term without any word character (an
+emoji, say) has its first character as its key, and is looked for among the other characters of a text.
+Empty and blank terms match nothing.
 """
 
 from __future__ import annotations
@@ -36,14 +37,16 @@ def prepare_terms(terms: DataFrame, term: str = "term", keep: tuple[str, ...] =
     return terms.select(
         F.col(term).alias("_term"),
         *keep,
-        F.regexp_extract(low, WORD_CHAR + "+", 0).alias("_word"),
+        F.coalesce(
+            F.nullif(F.regexp_extract(low, WORD_CHAR + "+", 0), F.lit("")), F.regexp_extract(low, r"\S", 0)
+        ).alias("_word"),
         whole_word_pattern(low).alias("_pattern"),
     ).where(F.col("_word") != "")
 
 
 # Up to this many distinct term keys are intersected with each text's word runs in the row
 # itself, so that only candidate words are exploded; more keys are joined word by word.
-INLINE_MAX_KEYS = 10_000
+INLINE_MAX_KEYS = 300
 
 
 def term_keys(prepared: DataFrame, max_keys: int | None = None) -> list[str] | None:
@@ -69,6 +72,8 @@ def find_terms(texts: DataFrame, terms: DataFrame, text: str = "text", term: str
     low = F.lower(F.col(text))
     keys = term_keys(prepared)
     candidates = word_runs(low)
+    if prepared.where(~F.col("_word").rlike(WORD_CHAR)).limit(1).count():
+        candidates = F.array_union(candidates, F.regexp_extract_all(low, F.lit(r"[^\s\p{L}\p{N}_]"), 0))
     if keys is not None:
         candidates = F.array_intersect(candidates, F.array(*[F.lit(k) for k in keys]).cast("array<string>"))
     words = texts.select(*keep, low.alias("_low"), F.explode(candidates).alias("_word"))

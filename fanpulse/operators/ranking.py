@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse.operators.lookups import small_side
+from fanpulse.session import checkpoint_root
 
 _METRICS = ("retweet_count", "favorite_count", "reply_count")
 
@@ -78,6 +79,7 @@ def top_posts_with_text(posts: DataFrame, k: int = 10) -> DataFrame:
     """``top_posts_per_metric`` over posts that may repeat (largest counts of the copies), with the
     text of any copy. The rankings are computed without texts and materialised; texts are then
     fetched for the winners alone through a semi-join, so no text is shuffled with every post."""
+    checkpoint_root(posts.sparkSession)
     ranked = top_posts_per_metric(best_copy_per_post(posts), k).checkpoint(eager=True)
     winners = ranked.select("account", "id").distinct()
     texts = (

@@ -168,6 +168,13 @@ def projection_job(spark: SparkSession, tables_dir: str, horizon: int = 2) -> Da
     return trends.project(originals_of(spark, tables_dir, ENGAGEMENT_INPUT), horizon, ["account"])
 
 
+def sport_projection_job(spark: SparkSession, tables_dir: str, horizon: int = 2) -> DataFrame:
+    """Least-squares projection of each sport's monthly means ``horizon`` months ahead; the posts of
+    unknown accounts form sport null."""
+    posts = with_sport(originals_of(spark, tables_dir, ENGAGEMENT_INPUT), table(spark, tables_dir, "accounts"))
+    return trends.project(posts, horizon, ["sport"])
+
+
 def account_top_posts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Each account's ``k`` most retweeted, favorited and replied posts of all time."""
     cols = ("account", "id", "text", "retweet_count", "favorite_count", "reply_count")

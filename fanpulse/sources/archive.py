@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fanpulse import schemas
 from fanpulse.functions.text import java_literal
+from fanpulse.sources.paths import source_path
 
 # Month folder names, exact case: the three-letter and the full English names.
 MONTH_NUMBERS: dict[str, int] = {
@@ -96,7 +97,7 @@ def read_archive_json(spark: SparkSession, paths: str | list[str], root: str | N
     """
     reader = spark.read.schema(schemas.ARCHIVE_PAGE_FILE).option("multiLine", True)
     df = reader.json(paths)
-    path = F.col("_metadata.file_path")
+    path = source_path()
     if root is not None:
         prefix = root.rstrip("/") + "/"
         rel = F.regexp_extract(path, r"^.*?" + java_literal(_strip_scheme(prefix)) + r"(.*)$", 1)

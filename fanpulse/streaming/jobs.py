@@ -158,7 +158,7 @@ def bounded_terms(terms: DataFrame, max_terms: int = PATTERN_MAX_TERMS) -> list[
     """The tracked terms as a list if there are at most ``max_terms`` of them, else None."""
     if terms.limit(max_terms + 1).count() > max_terms:
         return None
-    return [r["term"] for r in terms.select("term").where(F.col("term").isNotNull()).collect()]
+    return [r["term"] for r in terms.select("term").where(F.col("term").rlike(r"\S")).collect()]
 
 
 def naming_terms(feed: DataFrame, terms: DataFrame, term_list: list[str] | None) -> DataFrame:

@@ -136,10 +136,13 @@ def start_bounded_files(df: DataFrame, out_dir: str, checkpoint: str, max_record
     return _trigger(w, available_now, processing_time).start()
 
 
-def run(start: Callable[[], StreamingQuery], timeout_s: float = 600.0) -> StreamingQuery:
-    """Start a query that ends by itself (``availableNow``) and wait for it; raise on failure."""
+def run(start: Callable[[], StreamingQuery], timeout_s: float | None = None) -> StreamingQuery:
+    """Start a query that ends by itself (``availableNow``) and wait for it, for as long as it takes unless
+    ``timeout_s`` is given; raise on failure."""
     q = start()
-    if not q.awaitTermination(timeout_s):
+    if timeout_s is None:
+        q.awaitTermination()
+    elif not q.awaitTermination(timeout_s):
         q.stop()
         raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
     if q.exception() is not None:
