@@ -67,10 +67,11 @@ def read_minute_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_hashtag_windows(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str,
                           lateness: str = "30 minutes", feed_format: str = "parquet",
-                          max_files: int | None = None, **trigger) -> StreamingQuery:
-    """Counts of every hashtag in 60-second windows sliding by one second, written as windows close."""
+                          max_files: int | None = None, time_col: str = "created_at", **trigger) -> StreamingQuery:
+    """Counts of every hashtag in 60-second windows sliding by one second, written as windows close.
+    With ``time_col`` ``received_at``, a status counts when it arrives, not when it was written."""
     use_utc(spark)
-    counts = ops.hashtag_windows(status_stream(spark, feed_dir, feed_format, max_files), lateness=lateness)
+    counts = ops.hashtag_windows(status_stream(spark, feed_dir, feed_format, max_files), lateness=lateness, time_col=time_col)
     return sinks.start_files(counts, out_dir, checkpoint_dir, **trigger)
 
 
