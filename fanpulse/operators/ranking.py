@@ -91,29 +91,36 @@ def top_posts_with_text(posts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.join(texts, ["account", "id"], "left").select("account", "metric", "rank", "id", "value", "text")
 
 
+#: Parts of an account's posts that are ranked side by side before the account as a whole.
+ACCOUNT_PARTS = 64
+
+
 def timeline_pages(
-    posts: DataFrame, page_size: int = 200, pages: int = 17, by: str = "account"
+    posts: DataFrame, page_size: int = 200, pages: int = 17, by: str = "account", max_id: Column | int | None = None
 ) -> DataFrame:
     """Number each account's distinct posts newest first into pages, as a cursor-driven download
     would, keeping ``pages`` pages; ``next_max_id`` is the smallest id on the page minus 1.
 
-    ``dense_rank`` over ids counts each post once even when it was stored twice, so the limit
-    applies before the copies are removed, inside each task.
+    With ``max_id``, a number or a column of ``posts``, only posts up to it count: passing on the last
+    ``next_max_id`` continues a download. Where the column is null, an account starts with its newest post.
+    ``dense_rank`` over ids counts each post once even when it was stored twice. The newest posts are
+    found in parts of an account first, so that a large account isn't ranked by one task alone.
     """
     keep = page_size * pages
     allow_group_limit(posts, keep)
-    w = Window.partitionBy(by).orderBy(F.desc("id"))
+    rows = posts.where(F.col("id").isNotNull())
+    if max_id is not None:
+        rows = rows.where(F.coalesce(F.col("id") <= max_id, F.lit(True)))
+    newest = F.dense_rank().over(Window.partitionBy(by, "part").orderBy(F.desc("id")))
+    parts = rows.select(by, "id", F.pmod(F.xxhash64("id"), F.lit(ACCOUNT_PARTS)).alias("part")).withColumn("n", newest)
     ranked = (
-        posts.select(by, "id")
-        .where(F.col("id").isNotNull())
-        .withColumn("n", F.dense_rank().over(w))
+        parts.where(F.col("n") <= keep)
+        .select(by, "id")
+        .withColumn("n", F.dense_rank().over(Window.partitionBy(by).orderBy(F.desc("id"))))
         .where(F.col("n") <= keep)
         .dropDuplicates([by, "id"])
     )
-    paged = ranked.withColumns(
-        {
-            "page": F.ceil(F.col("n") / F.lit(page_size)).cast("int"),
-        }
-    ).withColumn("slot", (F.col("n") - F.lit(page_size) * (F.col("page") - 1)).cast("int"))
+    paged = ranked.withColumn("page", F.ceil(F.col("n") / F.lit(page_size)).cast("int"))
+    paged = paged.withColumn("slot", (F.col("n") - F.lit(page_size) * (F.col("page") - 1)).cast("int"))
     wp = Window.partitionBy(by, "page")
     return paged.select(by, "page", "slot", "id", (F.min("id").over(wp) - 1).alias("next_max_id"))

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanpulse.functions import day_of, month_of
-from fanpulse.operators.engagement import timeline_stats
+from fanpulse.functions import day_of
+from fanpulse.operators.engagement import add_up_stats, timeline_sums
 from fanpulse.operators.filters import originals
 from fanpulse.operators.labels import with_labels
 from fanpulse.operators.posts import timeline_to_posts
 from fanpulse.operators.ranking import timeline_pages
 from fanpulse.plans.common import timeline
-from fanpulse.session import work_dir
+from fanpulse.session import checkpoint_root, work_dir
 from fanpulse.sinks import export_json_lines, write_report_csv
 from fanpulse.sources.timeline import read_timeline_json
 
@@ -22,21 +22,20 @@ REPORT_SCHEMA = (
 )
 
 
-def timeline_report(posts: DataFrame, grain: str) -> DataFrame:
-    """Daily (``yyyy-MM-dd``) or monthly (``yyyy-MM``) statistics of original posts per account."""
-    key = F.date_format(day_of("created_at"), "yyyy-MM-dd") if grain == "day" else month_of("created_at")
-    return timeline_stats(originals(posts), key, "date", ["account"])
-
-
 def timeline_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the daily and the monthly report, each one headered CSV file sorted by account and
-    date (an existing report is never replaced), and return both read back with a ``grain``."""
+    date (an existing report is never replaced), and return both read back with a ``grain``.
+
+    The posts are read once: both reports add up the sums of the days.
+    """
     root = out_dir or work_dir(spark, "timeline-report")
-    posts = timeline_to_posts(timeline(spark, tables_dir))
+    checkpoint_root(spark)
+    posts = originals(timeline_to_posts(timeline(spark, tables_dir)))
+    days = timeline_sums(posts, day_of("created_at"), "day").checkpoint()
     out = None
-    for grain in ("day", "month"):
+    for grain, pattern in (("day", "yyyy-MM-dd"), ("month", "yyyy-MM")):
         path = f"{root}/{grain}"
-        write_report_csv(timeline_report(posts, grain), path, ["account", "date"])
+        write_report_csv(add_up_stats(days, F.date_format("day", pattern), "date"), path, ["account", "date"])
         back = spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
         back = with_labels(back, grain=grain).select("account", "grain", *back.columns[1:])
         out = back if out is None else out.unionByName(back)
@@ -69,9 +68,6 @@ def export_posts_json(spark: SparkSession, tables_dir: str, out_dir: str | None
     ).json(path)
 
 
-
-
-
 def scan_timeline_files(spark: SparkSession, root: str) -> DataFrame:
     """Read downloaded timeline page files (``timelines/<Account>/<batch>/page-<n>.json`` under
     ``root``, each a JSON array of posts) into flat rows, with the page's path relative to

@@ -3,10 +3,8 @@ statistics, before/after comparisons, projections, top posts and rule tagging.""
 
 from __future__ import annotations
 
-import re
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +27,10 @@ from fanpulse.plans.common import (
     table,
     timeline,
 )
-from fanpulse.schemas import POSTS
+from fanpulse.schemas import POSTS_TABLE
 from fanpulse.session import work_dir
 from fanpulse.sinks import write_table
+from fanpulse.storage import matching
 
 STATS_INPUT = ("account", "created_at", "favorite_count", "retweet_count")
 ENGAGEMENT_INPUT = ("account", "created_at", "retweet_count", "favorite_count", "reply_count")
@@ -40,16 +39,21 @@ ENGAGEMENT_INPUT = ("account", "created_at", "retweet_count", "favorite_count",
 def posts_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode archive pages (period folders), timeline rows and live lines into one canonical
     posts table, write it as Parquet partitioned by source (so readers of one source prune the
-    others) and return it read back."""
+    others) and batch (live posts are appended as further batches) and return it read back."""
     path = out_dir or work_dir(spark, "posts")
     posts = (
         archive_to_posts(archive_pages(spark, tables_dir))
         .unionByName(timeline_to_posts(timeline(spark, tables_dir)))
         .unionByName(envelopes_to_posts(envelopes(spark, tables_dir)))
-        .select(*POST_COLUMNS)
+        .select(*POST_COLUMNS, F.lit("stored").alias("batch"))
     )
-    write_table(posts, path, partition_by=("source",))
-    return spark.read.schema(POSTS).parquet(path).select(*POST_COLUMNS)
+    write_table(posts, path, partition_by=("source", "batch"))
+    return read_posts_table(spark, path)
+
+
+def read_posts_table(spark: SparkSession, path: str) -> DataFrame:
+    """The posts table written by ``posts_table_job``, with the live posts appended since."""
+    return spark.read.schema(POSTS_TABLE).parquet(path).select(*POST_COLUMNS)
 
 
 def all_source_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,19 +84,14 @@ ID_RANGE_SHIFT = 52
 
 
 def _range_folders(spark: SparkSession, path: str) -> dict[int, str]:
-    """Newest ``version=`` folder of every id range in the table at ``path`` (from the listing)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return {}
+    """The folder of every id range in its newest finished version; no data file is listed."""
+    finished = {p.rsplit("/", 2)[1] for p in matching(spark, f"{path}/version=*/_SUCCESS")}
     newest: dict[int, str] = {}
-    for f in files:
-        m = re.search(r"/version=([0-9]+)/id_range=(-?[0-9]+)/", f)
-        if m:
-            r, v = int(m.group(2)), m.group(1)
-            if r not in newest or v > newest[r]:
-                newest[r] = v
-    return {r: f"{path}/version={v}/id_range={r}" for r, v in newest.items()}
+    for folder in sorted(matching(spark, f"{path}/version=*/id_range=*")):
+        version, id_range = folder.rsplit("/", 2)[1:]
+        if version in finished:
+            newest[int(id_range.removeprefix("id_range="))] = folder
+    return newest
 
 
 def latest_version(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -109,7 +108,8 @@ def upsert_version(spark: SparkSession, fresh: DataFrame, path: str, schema: str
 
     The table is kept as ``version=<time>/id_range=<r>/`` folders. Only the id ranges present in
     ``fresh`` are merged and written as a new version; other ranges, and every earlier version,
-    are left untouched, so a reader never sees a half-written table and nothing is deleted.
+    are left untouched, and nothing is deleted. A version counts once its write has finished, so a reader
+    never sees part of one.
     """
     ranged = fresh.withColumn("id_range", F.shiftright("id", ID_RANGE_SHIFT))
     existing = _range_folders(spark, path)
@@ -124,9 +124,8 @@ def upsert_version(spark: SparkSession, fresh: DataFrame, path: str, schema: str
             old = spark.read.schema(schema).parquet(*old_folders)
             old = old.withColumn("id_range", F.shiftright("id", ID_RANGE_SHIFT))
             merged = merge_copies(ranged, old.select(*ranged.columns), key)
-    # Contiguous id intervals per task: few files per range, and a large range is still split
-    # across tasks.
-    write_table(merged.repartitionByRange("id"), f"{path}/version={time.time_ns():020d}", partition_by=("id_range",))
+    # Few files per range; adaptive execution splits a large range over several tasks.
+    write_table(merged.hint("rebalance", "id_range"), f"{path}/version={time.time_ns():020d}", partition_by=("id_range",))
 
 
 def _stats_by(posts: DataFrame, key, key_name: str, by: list[str]) -> DataFrame:

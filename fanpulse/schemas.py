@@ -117,6 +117,9 @@ POSTS = _struct(
     ("tags", T.ArrayType(_S, True)),
 )
 
+# As it is stored: in partitions by source, and by the load or micro-batch that wrote the rows.
+POSTS_TABLE = T.StructType([*POSTS.fields, T.StructField("batch", _S)])
+
 TABLES = {
     "archive_pages": ARCHIVE_PAGES,
     "timeline_posts": TIMELINE_POSTS,

@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame
 def write_partitioned_csv(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Headered CSV files partitioned by ``partition_by``; only the written partitions are replaced.
 
-    Each task sorts its own rows by the partition columns and so holds one open file at a time.
-    There is no shuffle, so a partition holding a large share of the rows is still written by many
-    tasks in parallel.
+    Rows are first brought together by partition, so that a partition gets few files. Adaptive execution
+    splits a partition that holds a large share of the rows over several tasks.
     """
     (
-        df.sortWithinPartitions(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)

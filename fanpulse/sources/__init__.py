@@ -2,7 +2,6 @@
 
 from fanpulse.sources.archive import (
     MONTH_NUMBERS,
-    archive_period_globs,
     archive_posts,
     page_layout,
     read_archive_json,
@@ -15,7 +14,6 @@ from fanpulse.sources.timeline import read_timeline_json
 
 __all__ = [
     "MONTH_NUMBERS",
-    "archive_period_globs",
     "archive_posts",
     "flatten_envelopes",
     "label_extract_path",

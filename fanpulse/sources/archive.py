@@ -109,17 +109,6 @@ def read_archive_json(spark: SparkSession, paths: str | list[str], root: str | N
     )
 
 
-def archive_period_globs(root: str, periods: Iterable[str]) -> list[str]:
-    """File globs for only the requested ``yyyy-MM`` periods, short and long month folders both."""
-    globs = []
-    for period in sorted(set(periods)):
-        year, month = period.split("-")
-        m = int(month)
-        names = f"{{{calendar.month_abbr[m]},{calendar.month_name[m]}}}"
-        globs.append(f"{root.rstrip('/')}/*-Posts-Data/{year}/{names}/*")
-    return globs
-
-
 def archive_period_glob(root: str, periods: Iterable[str]) -> str:
     """One glob covering every requested period's month folders (short and long names)."""
     folders = []

@@ -4,8 +4,8 @@ job's current result as a batch DataFrame.
 
 By default a query processes what has landed and stops (``availableNow``); running it again with
 the same checkpoint resumes where it stopped, as a scheduled job would. Pass ``processing_time``
-to keep it running instead, and ``max_files`` to bound how many landed files one micro-batch
-takes (a backlog after downtime is then worked off in several batches).
+to keep it running instead. ``max_files`` bounds how many landed files one micro-batch takes, so a
+backlog after downtime is worked off in several batches.
 """
 
 from __future__ import annotations
@@ -16,18 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fanpulse import schemas
 from fanpulse.operators.mentions import find_terms, names_any_term
+from fanpulse.operators.posts import envelopes_to_posts
 from fanpulse.session import use_utc
 from fanpulse.streaming import operators as ops
 from fanpulse.streaming import sinks
 from fanpulse.streaming.sources import envelope_stream, status_stream
 
+#: Landed files that one micro-batch takes unless told otherwise.
+MAX_FILES = 1_000
+
 TAG_COUNTS = "tag string, count bigint"
 MINUTE_COUNTS = "tag string, minute string, count bigint"
 ONE_TAG_MINUTE_COUNTS = "minute string, count bigint"
 
 
 def start_tag_counts(spark: SparkSession, capture_dir: str, out_dir: str, checkpoint_dir: str,
-                     max_files: int | None = None, **trigger) -> StreamingQuery:
+                     max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
     """Running count of lines per rule tag; the complete table is written on every trigger."""
     use_utc(spark)
     return sinks.start_complete_snapshots(ops.tag_counts(envelope_stream(spark, capture_dir, max_files)), out_dir,
@@ -40,7 +44,7 @@ def read_tag_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_minute_counts(spark: SparkSession, capture_dir: str, out_dir: str, checkpoint_dir: str,
-                        tag: str | None = None, max_files: int | None = None, **trigger) -> StreamingQuery:
+                        tag: str | None = None, max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
     """Running count per first rule tag and clock minute (or per minute for one ``tag``)."""
     use_utc(spark)
     counts = ops.minute_counts(envelope_stream(spark, capture_dir, max_files), tag)
@@ -53,7 +57,7 @@ def read_minute_counts(spark: SparkSession, out_dir: str, one_tag: bool = False)
 
 
 def start_minute_windows(spark: SparkSession, capture_dir: str, out_dir: str, checkpoint_dir: str,
-                         lateness: str = "60 minutes", max_files: int | None = None, **trigger) -> StreamingQuery:
+                         lateness: str = "60 minutes", max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
     """One-minute event-time windows per first rule tag, each written once, when it closes."""
     use_utc(spark)
     counts = ops.minute_windows(envelope_stream(spark, capture_dir, max_files), lateness)
@@ -67,7 +71,7 @@ def read_minute_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_hashtag_windows(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str,
                           lateness: str = "30 minutes", feed_format: str = "parquet",
-                          max_files: int | None = None, time_col: str = "created_at", **trigger) -> StreamingQuery:
+                          max_files: int = MAX_FILES, time_col: str = "created_at", **trigger) -> StreamingQuery:
     """Counts of every hashtag in 60-second windows sliding by one second, written as windows close.
     With ``time_col`` ``received_at``, a status counts when it arrives, not when it was written."""
     use_utc(spark)
@@ -84,7 +88,7 @@ def read_hashtag_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_trending_hashtags(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str,
                             k: int = 10, lateness: str = "30 minutes", feed_format: str = "parquet",
-                            max_files: int | None = None, **trigger) -> StreamingQuery:
+                            max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
     """The ``k`` most frequent hashtags of every closed sliding window (ties by hashtag)."""
     use_utc(spark)
     counts = ops.hashtag_windows(status_stream(spark, feed_dir, feed_format, max_files), lateness=lateness)
@@ -101,7 +105,7 @@ def read_trending_hashtags(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_unique_posts(spark: SparkSession, capture_dir: str, out_dir: str, checkpoint_dir: str,
-                       lateness: str = "60 minutes", max_files: int | None = None, **trigger) -> StreamingQuery:
+                       lateness: str = "60 minutes", max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
     """Live posts with redelivered copies dropped, one row per id, appended to Parquet."""
     use_utc(spark)
     return sinks.start_files(ops.unique_posts(envelope_stream(spark, capture_dir, max_files), lateness), out_dir,
@@ -116,22 +120,23 @@ def read_unique_posts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_live_posts(spark: SparkSession, capture_dir: str, posts_dir: str, checkpoint_dir: str,
-                     max_files: int | None = None, **trigger) -> StreamingQuery:
-    """Decode live lines into canonical posts and append them to the posts table."""
+                     max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
+    """Decode live lines into canonical posts and append them to the posts table at ``posts_dir``, beside the
+    posts stored there."""
     use_utc(spark)
-    return sinks.start_files(ops.live_posts(envelope_stream(spark, capture_dir, max_files)), posts_dir, checkpoint_dir,
-                             **trigger)
+    posts = envelopes_to_posts(envelope_stream(spark, capture_dir, max_files)).drop("source")
+    return sinks.start_table_appends(posts, f"{posts_dir}/source=stream", checkpoint_dir, **trigger)
 
 
 def read_live_posts(spark: SparkSession, posts_dir: str) -> DataFrame:
     """The live posts appended to the posts table so far."""
-    return spark.read.schema(
-        "id bigint, source string, author string, created_at timestamp, text string, tags array<string>"
-    ).parquet(posts_dir)
+    posts = spark.read.schema(schemas.POSTS_TABLE).parquet(posts_dir)
+    live = posts.where((F.col("source") == "stream") & F.col("batch").startswith("live-"))
+    return live.select("id", "source", "author", "created_at", "text", "tags")
 
 
 def start_capture_landing(spark: SparkSession, capture_dir: str, landing_dir: str, checkpoint_dir: str,
-                          max_lines: int = 50, max_files: int | None = None, **trigger) -> StreamingQuery:
+                          max_lines: int = 50, max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
     """Land every line with a post, unchanged, as JSON-lines files of at most ``max_lines`` lines."""
     use_utc(spark)
     return sinks.start_bounded_files(ops.landed_lines(envelope_stream(spark, capture_dir, max_files)), landing_dir,
@@ -174,7 +179,7 @@ def naming_terms(feed: DataFrame, terms: DataFrame, term_list: list[str] | None)
 
 def start_feed_landing(spark: SparkSession, feed_dir: str, terms: DataFrame, landing_dir: str,
                        checkpoint_dir: str, max_rows: int = 100, feed_format: str = "parquet",
-                       max_files: int | None = None, **trigger) -> StreamingQuery:
+                       max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
     """Keep statuses naming a tracked term and land them as JSON-lines files of at most
     ``max_rows`` rows, with times as epoch milliseconds and explicit nulls."""
     use_utc(spark)

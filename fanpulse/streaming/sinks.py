@@ -6,18 +6,21 @@
   written to ``batch=<id>`` (again idempotent per batch id).
 - bounded landing files: each batch's rows written to ``batch=<id>`` as files of at most N rows,
   idempotent per batch id, with no empty file.
+- table appends: each batch's rows written to a partition of their own in a table that others write to as well.
 - file sinks: Spark's file sink, whose commit log ensures each batch's files appear once.
 """
 
 from __future__ import annotations
 
-import re
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fanpulse.storage import delete, matching
+
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if processing_time:
@@ -43,7 +46,7 @@ def start_complete_snapshots(df: DataFrame, out_dir: str, checkpoint: str, name:
         if target not in written:
             written.append(target)
         while len(written) > keep:
-            remove_folder(written.pop(0))
+            delete(batch.sparkSession, written.pop(0))
 
     w = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     if name:
@@ -52,16 +55,11 @@ def start_complete_snapshots(df: DataFrame, out_dir: str, checkpoint: str, name:
 
 
 def read_latest_snapshot(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """The most recent complete snapshot written by ``start_complete_snapshots``.
-
-    The newest ``epoch=`` folder is found from the file listing alone, and the read is pruned to
-    that folder.
-    """
-    snaps = spark.read.schema(f"{schema}, epoch string").parquet(out_dir)
-    epochs = {m.group(1) for m in (re.search(r"/epoch=([0-9]+)/", f) for f in snaps.inputFiles()) if m}
-    if not epochs:
-        return snaps.drop("epoch")
-    return snaps.where(F.col("epoch") == max(epochs)).drop("epoch")
+    """The most recent finished snapshot written by ``start_complete_snapshots``; no rows if there is none."""
+    finished = [path.removesuffix("/_SUCCESS") for path in matching(spark, f"{out_dir}/epoch=*/_SUCCESS")]
+    if not finished:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(max(finished))
 
 
 def start_ranked_windows(counts: DataFrame, out_dir: str, checkpoint: str, window_key: Sequence[str],
@@ -88,29 +86,12 @@ def start_files(df: DataFrame, out_dir: str, checkpoint: str, fmt: str = "parque
     return _trigger(w, available_now, processing_time).start(out_dir)
 
 
-def _filesystem(folder: str):
-    import pyarrow.fs as pafs
-
-    if "://" in folder:
-        return pafs.FileSystem.from_uri(folder)
-    return pafs.LocalFileSystem(), folder.removeprefix("file:")
-
-
-def remove_folder(folder: str) -> None:
-    """Delete a folder this query wrote earlier in the same run."""
-    fs, base = _filesystem(folder)
-    fs.delete_dir(base)
-
-
-def remove_empty_files(folder: str) -> None:
-    """Delete the zero-byte data files directly in ``folder`` (a write opens a file for its first
-    task even when that task has no rows). Only used on folders a batch has just written."""
-    import pyarrow.fs as pafs
-
-    fs, base = _filesystem(folder)
-    for info in fs.get_file_info(pafs.FileSelector(base)):
-        if info.type == pafs.FileType.File and info.size == 0 and not info.base_name.startswith(("_", ".")):
-            fs.delete_file(info.path)
+def remove_empty_files(spark: SparkSession, folder: str) -> None:
+    """Delete the zero-byte data file that a write leaves in ``folder`` when its first task has no rows; the
+    other tasks open no file without one. Only used on folders that a batch has just written."""
+    for path, size in matching(spark, f"{folder}/part-00000-*").items():
+        if size == 0:
+            delete(spark, path)
 
 
 def start_bounded_files(df: DataFrame, out_dir: str, checkpoint: str, max_records: int,
@@ -130,7 +111,24 @@ def start_bounded_files(df: DataFrame, out_dir: str, checkpoint: str, max_record
         for k, v in (options or {}).items():
             w = w.option(k, v)
         w.save(target)
-        remove_empty_files(target)
+        remove_empty_files(batch.sparkSession, target)
+
+    w = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(w, available_now, processing_time).start()
+
+
+def start_table_appends(df: DataFrame, partition_dir: str, checkpoint: str, available_now: bool = True,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Append each micro-batch to a Parquet table as ``<partition_dir>/batch=live-<stream>-<id>``.
+
+    A re-run of a batch after a failure replaces its own partition only. Spark's file sink would leave a log
+    that hides from readers whatever else the table holds. ``<stream>`` stands for the checkpoint folder,
+    so that streams with checkpoints of their own can add to one table.
+    """
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{partition_dir}/batch=live-{stream}-{batch_id:012d}")
 
     w = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(w, available_now, processing_time).start()

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from fanpulse.functions.stats import arg_max_id, arg_max_key, arg_max_value
 from fanpulse.functions.time import iso_time
 from fanpulse.operators.mentions import find_terms
+from fanpulse.operators.tagging import tag_by_rules
 from fanpulse.operators.trends import project
+from fanpulse.plans.archive_reports import part_of_month_averages_job
+from fanpulse.plans.extract_reports import metrics_quarantine, read_validated_extract
+from fanpulse.schemas import ARCHIVE_PAGES, ENVELOPE, METRICS_EXTRACT, TAG_RULES
 from fanpulse.sources.timeline import read_timeline_json
 from fanpulse.streaming.jobs import bounded_terms, naming_terms
+from fanpulse.streaming.operators import minute_windows
+from tests.test_streaming import line
 
 
 def test_terms_match_alike_in_short_and_long_lists(spark):
@@ -31,7 +40,7 @@ def test_iso_times_need_a_date(spark):
 def test_source_paths_are_as_written(spark, scratch):
     folder = f"{scratch}/Grey Owls 50% + more"
     spark.createDataFrame([(1, "x")], "id long, text string").coalesce(1).write.json(folder)
-    path = read_timeline_json(spark, folder.replace("%", "%")).select("source_file").first()[0]
+    path = read_timeline_json(spark, folder).select("source_file").first()[0]
     assert "/Grey Owls 50% + more/" in path
 
 
@@ -45,3 +54,43 @@ def test_projection_by_hand(spark):
     assert set(got) == {("a", "2019-05"), ("a", "2019-06"), ("b", "2019-02"), ("b", "2019-03")}
     assert abs(got["a", "2019-05"][0] - 5) < 1e-9 and abs(got["a", "2019-06"][0] - 6) < 1e-9
     assert got["a", "2019-05"][1] is None and got["b", "2019-02"] == (None, None)
+
+
+@pytest.mark.parametrize("values, bad", [(("1", "x"), 1), (("1", "2"), 0), (("x", "y"), 2)])
+def test_an_extract_may_lack_bad_rows_or_clean_ones(spark, scratch, values, bad):
+    rows = [("extract/Owls/2020-March/part-0.csv", v, "2", "3") for v in values]
+    spark.createDataFrame(rows, METRICS_EXTRACT).write.parquet(f"{scratch}/metrics_extract.parquet")
+    assert metrics_quarantine(spark, scratch, f"{scratch}/out").count() == bad
+    assert read_validated_extract(spark, f"{scratch}/out").count() == len(values) - bad
+
+
+def test_a_line_whose_first_tag_is_null_counts(spark):
+    lines = [line(1, "2020-11-20T10:00:30.000Z", [None, "T"]), line(2, "2020-11-20T10:00:40.000Z", [])]
+    env = spark.createDataFrame(lines, ENVELOPE)
+    assert [(r["tag"], r["count"]) for r in minute_windows(env).collect()] == [(None, 1)]
+
+
+def test_top_posts_with_ids_and_counts_of_any_size(spark):
+    # Made-up posts; the least id wins a tie, also below zero.
+    posts = [("a", -(2**63), 5), ("a", 7, 5), ("b", 2**63 - 1, -4), ("b", -3, None), ("c", -1, 2**63 - 1), ("c", 0, 2**63 - 1)]
+    keys = spark.createDataFrame(posts, "g string, id long, n long").groupBy("g").agg(F.max(arg_max_key("n", "id")).alias("k"))
+    got = {r["g"]: (r["id"], r["n"]) for r in keys.select("g", arg_max_id("k").alias("id"), arg_max_value("k").alias("n")).collect()}
+    assert got == {"a": (-(2**63), 5), "b": (2**63 - 1, -4), "c": (-1, 2**63 - 1)}
+
+
+def test_halves_of_a_month_by_hand(spark, scratch):
+    # Made-up posts of the 15th and the 16th, and one whose time does not parse.
+    times = ["Sun Mar 15 23:59:59 +0000 2020", "Mon Mar 16 00:00:00 +0000 2020", "soon"]
+    results = [{"id": i, "created_at": t, "retweet_count": 10 * i, "favorite_count": i, "reply_count": 0} for i, t in enumerate(times, 1)]
+    page = json.dumps({"page_path": "Owls-Posts-Data/2020/Mar/Mar2020-p000-000000.json", "results": results})
+    pages = spark.createDataFrame([(page,)], "j string").select(F.from_json("j", ARCHIVE_PAGES).alias("p")).select("p.*")
+    pages.write.parquet(f"{scratch}/archive_pages.parquet")
+    got = {r["part"]: (r["account"], r["retweet_avg"]) for r in part_of_month_averages_job(spark, scratch).collect()}
+    assert got == {1: ("Owls", 10.0), 2: ("Owls", 20.0), None: ("Owls", 30.0)}
+
+
+def test_rule_tags_by_hand(spark):
+    # Made-up rules and posts: handles match in any case, and tags are in the order of their rules.
+    rules = spark.createDataFrame([(2, "from", "Owls", "FromOwls"), (1, "to", "herons", "ToHerons")], TAG_RULES)
+    posts = spark.createDataFrame([(1, "OWLS", "Herons"), (2, "fan", "HERONS"), (3, "fan", None)], "id long, author string, reply_to string")
+    assert sorted((r["id"], r["tags"]) for r in tag_by_rules(posts, rules).collect()) == [(1, ["ToHerons", "FromOwls"]), (2, ["ToHerons"])]

@@ -36,3 +36,13 @@ def test_timeline_pages_count_copies_once(spark):
     got = sorted((r["account"], r["page"], r["slot"], r["id"], r["next_max_id"]) for r in pages)
     assert got == [("A", 1, 1, 7, 4), ("A", 1, 2, 6, 4), ("A", 1, 3, 5, 4),
                    ("A", 2, 1, 4, 1), ("A", 2, 2, 3, 1), ("A", 2, 3, 2, 1), ("B", 1, 1, 1, 0)]
+
+
+def test_a_download_continues_below_its_cursor(spark):
+    rows = [("A", i, 5) for i in range(1, 8)] + [("B", i, None) for i in (1, 2)]
+    posts = spark.createDataFrame(rows, "account string, id long, cursor long")
+    for max_id, want in ((5, {"A": [5, 4], "B": [2, 1]}), (posts["cursor"], {"A": [5, 4], "B": [2, 1]}), (1, {"A": [1], "B": [1]})):
+        got: dict[str, list[int]] = {}
+        for r in timeline_pages(posts, page_size=2, pages=1, max_id=max_id).orderBy("account", "slot").collect():
+            got.setdefault(r["account"], []).append(r["id"])
+        assert got == want

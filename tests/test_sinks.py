@@ -77,16 +77,16 @@ def test_quarantine_and_validated_tables_split_every_row_once(spark, odd, scratc
     assert sorted(map(tuple, good.collect()), key=str) == sorted(map(tuple, clean.collect()), key=str)
 
 
-def test_empty_part_files_are_removed_but_markers_stay(scratch):
+def test_empty_part_files_are_removed_but_markers_stay(spark, scratch):
     from fanpulse.streaming.sinks import remove_empty_files
 
     folder = os.path.join(scratch, "batch")
     os.makedirs(folder)
-    for name, text in (("part-0.json", ""), ("part-1.json", '{"a":1}\n'), ("_SUCCESS", ""), (".hidden", "")):
+    for name, text in (("part-00000-a.json", ""), ("part-00001-a.json", '{"a":1}\n'), ("_SUCCESS", ""), (".hidden", "")):
         with open(os.path.join(folder, name), "w") as f:
             f.write(text)
-    remove_empty_files(folder)
-    assert sorted(os.listdir(folder)) == [".hidden", "_SUCCESS", "part-1.json"]
+    remove_empty_files(spark, folder)
+    assert sorted(os.listdir(folder)) == [".hidden", "_SUCCESS", "part-00001-a.json"]
 
 
 def test_latest_snapshot_is_the_highest_epoch(spark, scratch):
