@@ -7,6 +7,9 @@ than once are sent on, each to the task of its key. That task takes them in batc
 of its suffixes in the order of their fingerprints, which is scanned against the arrays kept so far for
 suffixes that match; then it joins them, and arrays of similar size are merged, so that there are only
 logarithmically many.
+
+The stretches of a key that very many texts share are divided among several tasks. Each of these also reports
+the fingerprints that it holds, once each, and those reported by several tasks repeat as well.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ LENGTH = 400
 INNER = 128
 #: Suffixes that come into an index together.
 BATCH = 500_000
+#: Texts that share a key and are still compared by one task.
+MOST_TOGETHER = 10_000
 
 
 def stretches(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -83,12 +88,17 @@ class SuffixIndex:
 
 
 def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spans (id, start, end) covered by suffixes that another row (key, id, start, bytes) has as well."""
-    index, ids, starts, lengths, new = SuffixIndex(), [], [], [], []
+    """The spans (id, start, end) covered by suffixes that another row (key, id, start, bytes, divided) has as well.
+
+    Of rows whose key is divided among tasks, every fingerprint is reported too. If only one suffix here has it,
+    its id and start come with it.
+    """
+    index, ids, starts, divided, lengths, new = SuffixIndex(), [], [], [], [], []
     for batch in slices(batches, 2_000):
         texts = batch.column(3).to_pylist()
         ids.append(batch.column(1).to_numpy())
         starts.append(batch.column(2).to_numpy())
+        divided.append(batch.column(4).to_numpy(zero_copy_only=False))
         for first, last in groups(texts):
             joined = Joined(texts[first:last])
             counts = joined.ends - joined.starts - LENGTH + 1
@@ -114,17 +124,30 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     offset = starts[row] - first_of_row[row]
     for i in range(0, len(run), 50_000):
         part = slice(i, i + 50_000)
+        found = [pa.array(ids[row[part]]), pa.array(run[part] + offset[part]), pa.array(run_end[part] + offset[part] + LENGTH - 1)]
+        yield pa.RecordBatch.from_arrays([*found, pa.nulls(len(found[0]), pa.int64())], ["id", "start", "end", "fingerprint"])
+    reported = np.repeat(np.concatenate(divided), lengths)
+    if not reported.any():
+        return
+    known, places = (np.concatenate(arrays) for arrays in zip(*index.levels))
+    known, first = np.unique(known[reported[places]], return_index=True)
+    places = places[reported[places]][first]
+    for i in range(0, len(known), 50_000):
+        place = places[i : i + 50_000]
+        row = np.searchsorted(first_of_row, place, side="right") - 1
+        start = place + starts[row] - first_of_row[row]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[row[part]]), pa.array(run[part] + offset[part]), pa.array(run_end[part] + offset[part] + LENGTH - 1)],
-            ["id", "start", "end"])
+            [pa.array(ids[row], mask=repeated[place]), pa.array(start), pa.array(start + LENGTH), pa.array(known[i : i + 50_000].view(np.int64))],
+            ["id", "start", "end", "fingerprint"])
 
 
-def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", most_together: int = MOST_TOGETHER) -> DataFrame:
     """``docs`` without ``text``, with ``n_bytes``, ``removed`` and ``kept_text``.
 
     ``removed`` lists the maximal spans (start, end) of UTF-8 bytes that repeat, in order, and ``kept_text`` holds the
     other bytes. All occurrences of a passage go, in one text or in several; matches never go over the end of a
     text. Repeated rows are copies of each other. A null text counts as empty, and columns so named are replaced.
+    ``most_together`` changes how the work is divided, not what is found.
     """
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c not in (text, "n_bytes", "removed", "kept_text")]
@@ -145,16 +168,23 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     summary = spark.read.parquet(path).where(f"n_bytes >= {LENGTH}")
     copies = summary.groupBy("hash", "n_bytes").agg(F.count("*").alias("copies"), F.min(F.struct("id", "keys")).alias("one"))
     keys = copies.select("one.id", F.explode("one.keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("places")).where("places > 1").select("key")
-    wanted = keys.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("places")).where("places > 1")
+    parts = F.struct("key", F.ceil(F.col("places") / most_together).alias("parts"))
+    wanted = keys.join(shared, "key").groupBy("id").agg(
+        F.collect_set("key").alias("keys"), F.collect_set(F.when(F.col("places") > most_together, parts)).alias("divided"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, wanted_keys = batch.column(1).to_pylist(), batch.column(2)
             out = []
             for i, found, cuts, _ in stretches(texts):
+                parts = {d["key"]: d["parts"] for d in batch.column(3)[i].as_py()}
                 for j in np.flatnonzero(np.isin(found, wanted_keys[i].values.to_numpy())):
-                    out.append((found[j], batch.column(0)[i].as_py(), cuts[j], texts[i][cuts[j] : cuts[j + 1] + LENGTH - 1]))
+                    key, row, start = int(found[j]), batch.column(0)[i].as_py(), int(cuts[j])
+                    divided = key in parts
+                    if divided:  # hashes of whole numbers are the same in every process
+                        key = hash((key, hash((row, start)) % parts[key]))
+                    out.append((key, row, start, texts[i][start : cuts[j + 1] + LENGTH - 1], divided))
                 if len(out) > 5_000 or i == len(texts) - 1:
                     yield stretch_rows(out)
                     out = []
@@ -162,8 +192,15 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
     # Rows that repeat one document whole would meet again here: one of them is enough.
     found = rows.select("_id", "_text").join(wanted.withColumnRenamed("id", "_id").hint("shuffle_hash"), "_id")
-    spans = found.mapInArrow(cut, "key long, id long, start long, bytes binary").repartition("key").mapInArrow(
-        repeated_spans, "id long, start long, end long")
+    path = work_dir(spark, "passages")
+    found.mapInArrow(cut, "key long, id long, start long, bytes binary, divided boolean").repartition("key").mapInArrow(
+        repeated_spans, "id long, start long, end long, fingerprint long").write.parquet(path)
+    spans = spark.read.parquet(path)
+    # Every task reports a fingerprint once, so a list has at most as many entries as there are tasks.
+    across = spans.where("fingerprint is not null").groupBy("fingerprint").agg(
+        F.count("*").alias("tasks"), F.collect_list(F.when(F.col("id").isNotNull(), F.struct("id", "start", "end"))).alias("single"))
+    across = across.where("tasks > 1").select(F.explode("single").alias("s")).select("s.*")
+    spans = spans.where("fingerprint is null").drop("fingerprint").unionByName(across)
     all_gone = summary.join(copies.where("copies > 1").select("hash", "n_bytes"), ["hash", "n_bytes"]).select(
         "id", F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))
     removed = spans.unionByName(all_gone).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans"))
@@ -196,6 +233,6 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def stretch_rows(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else ((), (), (), ())
-    types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "id", "start", "bytes"])
+    columns = zip(*rows) if rows else ((), (), (), (), ())
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "id", "start", "bytes", "divided"])

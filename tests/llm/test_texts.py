@@ -118,11 +118,18 @@ def test_odd_rows_have_defined_results(spark, odd_docs):
     assert language.identify(empty, model).count() == interleave(empty, {}).count() == measure(empty).count() == 0
 
 
-def test_repeats_equal_brute_force(docs):
+@pytest.mark.parametrize("most_together", [10_000, 1])
+def test_repeats_equal_brute_force(spark, docs, most_together):
+    # Small partitions would be joined, and a divided passage would meet in one task after all.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
     docs = docs.withColumn("text", F.when(F.length("text") < 30_000, F.col("text")).otherwise(F.substring("text", 1, 30_000)))
     texts = {i: (t or "").encode() for i, t in docs.collect()}
     seen = Counter(t[i : i + LENGTH] for t in texts.values() for i in range(len(t) - LENGTH + 1))
-    for row in remove_repeats(docs).collect():
+    rows = remove_repeats(docs, most_together=most_together).collect()
+    spark.conf.set(setting, before)
+    for row in rows:
         text, gone = texts[row["doc_id"]], set()
         for i in range(len(text) - LENGTH + 1):
             if seen[text[i : i + LENGTH]] > 1:
