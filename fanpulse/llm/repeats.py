@@ -30,7 +30,7 @@ INNER = 128
 #: Suffixes that come into an index together.
 BATCH = 500_000
 #: Texts that share a key and are still compared by one task.
-MOST_TOGETHER = 10_000
+MOST_TOGETHER = 1_000
 
 
 def stretches(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:

@@ -118,7 +118,7 @@ def test_odd_rows_have_defined_results(spark, odd_docs):
     assert language.identify(empty, model).count() == interleave(empty, {}).count() == measure(empty).count() == 0
 
 
-@pytest.mark.parametrize("most_together", [10_000, 1])
+@pytest.mark.parametrize("most_together", [1_000, 1])
 def test_repeats_equal_brute_force(spark, docs, most_together):
     # Small partitions would be joined, and a divided passage would meet in one task after all.
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
