@@ -5,6 +5,10 @@ node of one token. Nodes that stay small are compared exhaustively on the full s
 again, now along two tokens for each document, so that similar documents don't get separated more often the
 deeper they go. Documents with equal sets are one from the start, and a node yields links that connect
 what is similar in it, not all of its pairs.
+
+A node too large for one task is first dealt into pieces, which connects large groups of copies cheaply. What
+that may have missed is then found by an exact join of the documents of all such nodes: with the shingles of each
+set in one common order, similar sets share one of their first, so documents that do and aren't connected yet are compared.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ SMALL_NODE = 256
 #: Documents that are compared in one task; a node of the last level that has more is split, and
 #: a few of its documents take part in every piece.
 MOST_COMPARED, SHARED = 4_000, 16
+#: Counters by which shingles are ordered from rare to frequent; those that share one count as equally frequent.
+COUNTERS = 1 << 20
 PER_TREE = sum(BRANCHES)
 FACTORS = np.random.default_rng(5).integers(0, 1 << 63, TREES * PER_TREE, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -54,7 +60,7 @@ def summarise(docs: DataFrame) -> DataFrame:
 
 
 def nodes(sets: DataFrame, percent: int) -> DataFrame:
-    """Where the trees bring documents (id, n_shingles, tokens) together: id, and the node and piece of a comparison.
+    """Where the trees bring documents (id, n_shingles, tokens) together: id, the node and piece of a comparison, and whether the node is split.
 
     Documents of a small node stay out of it if no other one there is near enough in size to be similar.
     """
@@ -79,7 +85,68 @@ def nodes(sets: DataFrame, percent: int) -> DataFrame:
     pieces = F.ceil(F.col("size") / MOST_COMPARED)
     own = F.array(F.pmod(F.xxhash64("id", "tree"), pieces))
     shared = F.pmod(F.xxhash64("id"), F.col("size")) < SHARED
-    return rows.select("id", "node", F.explode(F.when(shared, F.sequence(F.lit(0).cast("long"), pieces - 1)).otherwise(own)).alias("piece"))
+    return rows.select("id", "node", F.explode(F.when(shared, F.sequence(F.lit(0).cast("long"), pieces - 1)).otherwise(own)).alias("piece"),
+                       (pieces > 1).alias("split"))
+
+
+def frequencies(docs: DataFrame) -> np.ndarray:
+    """About how many of ``docs`` (id, text) have the shingles of each counter; those rare in every task count as 0."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in slices(batches):
+            shingles = np.concatenate([*shingle_sets(batch.column(1).cast(pa.binary()).to_pylist())])
+            counts += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        several = np.flatnonzero(counts > 1)
+        yield pa.RecordBatch.from_arrays([pa.array(several), pa.array(counts[several])], ["counter", "n"])
+
+    found = docs.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(COUNTERS, np.int64)
+    out[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def exact_places(docs: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Nodes and pieces (id, node, piece) in which all similar ``docs`` (id, text) of different ``components`` meet.
+
+    Two similar sets have at least percent / (100 + percent) of their joint size in common. So one of the first shingles
+    of the smaller set is among the first of the larger, where the smaller one needs fewer of them.
+    """
+    frequency = frequencies(docs)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows, found, as_smaller = [], [], []
+            for i, shingles in enumerate(shingle_sets(batch.column(1).cast(pa.binary()).to_pylist())):
+                n = len(shingles)
+                order = np.lexsort((shingles, frequency[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))
+                first = shingles[order[: n + 1 + -percent * n // 100]]
+                rows.append(np.full(len(first), i))
+                found.append(first.view(np.int64))
+                as_smaller.append(np.arange(len(first)) < n + 1 + -2 * percent * n // (100 + percent))
+            rows = pa.array(np.concatenate(rows))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(2).take(rows), pa.array(np.concatenate(found)), pa.array(np.concatenate(as_smaller))],
+                ["id", "component", "node", "smaller"])
+
+    path = work_dir(docs.sparkSession, "first-shingles")
+    docs.join(components.withColumnRenamed("node", "id"), "id", "left").select("id", "text", F.coalesce("component", "id")).mapInArrow(
+        first_shingles, "id long, component long, node long, smaller boolean").write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    groups = rows.groupBy("node").agg(
+        F.count("*").alias("size"), F.count_if("smaller").alias("n_smaller"), F.min("component").alias("least"), F.max("component").alias("most"))
+    rows = rows.join(groups.where("least < most and n_smaller > 0").drop("least", "most"), "node")
+    # Blocks of a large group meet in pairs, except for two blocks that hold only larger sets.
+    one_task = F.col("size") <= MOST_COMPARED
+    blocks = lambda n: F.ceil(n / (MOST_COMPARED // 2))
+    rows = rows.withColumns({"own": F.when(one_task, 1).otherwise(blocks(F.col("n_smaller"))),
+                             "others": F.when(one_task, 0).otherwise(blocks(F.col("size") - F.col("n_smaller")))})
+    dealt = F.xxhash64("id")
+    rows = rows.withColumn("block", F.when(F.col("smaller") | (F.col("others") == 0), F.pmod(dealt, "own")).otherwise(
+        F.col("own") + F.pmod(dealt, F.greatest("others", F.lit(1)))))
+    last = F.when(F.col("block") < F.col("own"), F.col("own") + F.col("others") - 1).otherwise(F.col("own") - 1)
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))))
+    return rows.select("id", "node", (F.least("block", "other") * (F.col("own") + F.col("others")) + F.greatest("block", "other")).alias("piece"))
 
 
 def similar_in_node(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -123,7 +190,7 @@ def unpacked(data: bytes) -> np.ndarray:
 
 def find_links(docs: DataFrame, where: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between the ids that meet in a node, confirmed on the full sets of ``docs`` (id, text)."""
-    places = where.groupBy("id").agg(F.collect_list(F.xxhash64("node", "piece")).alias("places"))
+    places = where.groupBy("id").agg(F.collect_set(F.xxhash64("node", "piece")).alias("places"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -178,8 +245,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     summary.write.parquet(path)
     summary = docs.sparkSession.read.parquet(path)
     classes = summary.where("n_shingles > 0").groupBy("n_shingles", "set_hash").agg(F.min(F.struct("id", "tokens")).alias("least"))
-    links = find_links(rows, nodes(classes.select("n_shingles", "least.*"), percent), percent)
-    components = connected_components(links)
+    path = work_dir(docs.sparkSession, "nodes")
+    nodes(classes.select("n_shingles", "least.*"), percent).write.parquet(path)
+    where = docs.sparkSession.read.parquet(path)
+    components = connected_components(find_links(rows, where, percent))
+    split = where.where("split").select("id").distinct()
+    if not split.isEmpty():
+        places = exact_places(rows.join(split.hint("shuffle_hash"), "id"), components, percent)
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(known.unionByName(find_links(rows, places, percent)))
     members = classes.select("n_shingles", "set_hash", F.col("least.id").alias("node")).join(components, "node", "left").select(
         "n_shingles", "set_hash", F.coalesce("component", "node").alias("component"))
     joined = summary.select("id", "n_shingles", "set_hash").join(members, ["n_shingles", "set_hash"], "left")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fanpulse.llm import language, quality
+from fanpulse.llm import language, neardup, quality
 from fanpulse.llm.mixing import interleave
 from fanpulse.llm.neardup import near_duplicates
 from fanpulse.llm.packing import default_tokenizer, pack
@@ -159,6 +159,20 @@ def test_near_duplicates_equal_an_exact_join(docs):
     assert got == {i: (len(s), root(i), root(i) == i) for i, s in sets.items()}
 
 
+def test_pairs_inside_a_large_family_are_found(spark, monkeypatch):
+    # Made-up pages of one template: 78 % alike, and 90 % within each pair.
+    monkeypatch.setattr(neardup, "MOST_COMPARED", 4)
+    monkeypatch.setattr(neardup, "SHARED", 1)
+    pages = []
+    for i in range(200):
+        words = [f"w{k}" for k in range(400)]
+        for k in range(10):
+            words[20 + 40 * k] = f"pair{i // 2}" if k < 6 else f"page{i}"
+        pages.append((i, " ".join(words)))
+    rows = near_duplicates(spark.createDataFrame(pages, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(200)}
+
+
 def test_mix_keeps_every_source_within_a_block(spark):
     # Sources of very different size, one without a name.
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 6, "big").when(F.col("id") % 10 < 9, "mid").alias("source"))
