@@ -237,14 +237,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     Documents are linked if their sets of five-word shingles have at least ``percent`` % in common.
     ``component_id`` is the smallest key reachable over links, and ``kept`` marks the row that has it. A text
     without words, or null, is linked with nothing. Keys are whole numbers; rows that repeat a key are taken as
-    copies of one document if their texts are equal. A pair at the threshold is found with a chance of over 99.9 %.
+    copies of one document if their texts are equal. A row without a key is linked with nothing: it is kept, and its
+    ``component_id`` is null. A pair at the threshold is found with a chance of over 99.9 %.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     summary = summarise(rows)
     path = work_dir(docs.sparkSession, "shingle-summaries")
     summary.write.parquet(path)
     summary = docs.sparkSession.read.parquet(path)
-    classes = summary.where("n_shingles > 0").groupBy("n_shingles", "set_hash").agg(F.min(F.struct("id", "tokens")).alias("least"))
+    classes = summary.where("n_shingles > 0 and id is not null").groupBy("n_shingles", "set_hash").agg(F.min(F.struct("id", "tokens")).alias("least"))
     path = work_dir(docs.sparkSession, "nodes")
     nodes(classes.select("n_shingles", "least.*"), percent).write.parquet(path)
     where = docs.sparkSession.read.parquet(path)
@@ -257,5 +258,5 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     members = classes.select("n_shingles", "set_hash", F.col("least.id").alias("node")).join(components, "node", "left").select(
         "n_shingles", "set_hash", F.coalesce("component", "node").alias("component"))
     joined = summary.select("id", "n_shingles", "set_hash").join(members, ["n_shingles", "set_hash"], "left")
-    component = F.coalesce("component", "id")
-    return joined.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"))
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
+    return joined.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))

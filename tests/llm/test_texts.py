@@ -173,6 +173,12 @@ def test_pairs_inside_a_large_family_are_found(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(200)}
 
 
+def test_a_row_without_a_key_leaves_its_copies_linked(spark):
+    copies = spark.createDataFrame([(i, "one text that several rows have") for i in (None, 3, 2)], "doc_id long, text string")
+    rows = {r["doc_id"]: (r["component_id"], r["kept"]) for r in near_duplicates(copies).collect()}
+    assert rows == {None: (None, True), 3: (2, False), 2: (2, True)}
+
+
 def test_mix_keeps_every_source_within_a_block(spark):
     # Sources of very different size, one without a name.
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 6, "big").when(F.col("id") % 10 < 9, "mid").alias("source"))
