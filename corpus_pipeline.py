@@ -26,9 +26,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingle sets are at least 80 % alike."""
-    copies = near_duplicates(docs, percent=80).where("not kept").select("doc_id")
-    return docs.join(small_side(copies, MOST_BROADCAST), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group whose five-word shingle sets are at least 80 % alike, and one row of each document.
+
+    Rows without a doc_id are known by a hash of their text, above the usual ids, so that copies with an id are preferred.
+    """
+    of_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), of_text))
+    path = work_dir(spark, "copies")
+    near_duplicates(keyed, "_key", percent=80).groupBy("_key").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")).where(
+        "not kept or n > 1").write.parquet(path)
+    copies = spark.read.parquet(path)
+    single = keyed.join(small_side(copies.select("_key"), MOST_BROADCAST), "_key", "left_anti")
+    repeated = keyed.join(small_side(copies.where("kept").select("_key"), MOST_BROADCAST), "_key", "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["_key", "text"])).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
