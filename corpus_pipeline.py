@@ -53,13 +53,16 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, written in the order in which training is to see the sources."""
-    return interleave(docs, SOURCE_SHARES).orderBy("mix_position").select(docs.columns)
+    """All documents with their ``mix_position``, the order in which training is to see the sources."""
+    return interleave(docs, SOURCE_SHARES).orderBy("mix_position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training sequences: where each piece of each document lies, with its token ids."""
-    return pack(docs, size=CONTEXT_TOKENS)
+    """The training sequences: where each piece of each document lies, with its token ids.
+
+    Files are read in any order, so the mix is put in order again; sequences are numbered along it.
+    """
+    return pack(docs.orderBy("mix_position"), size=CONTEXT_TOKENS)
 
 
 STAGES = [

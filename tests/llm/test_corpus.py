@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -16,3 +18,23 @@ def test_repeated_rows_leave_one_document(spark):
     unique = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     left = corpus_pipeline.drop_repeated_passages(spark, unique, "")
     assert {(r["doc_id"], r["text"]) for r in left.collect()} == {(1, long), (2, short), (None, other)} and left.count() == 3
+
+
+@pytest.fixture()
+def many_files(spark):
+    """Small partitions stay apart, so that a stage is written as several files."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_sequences_follow_the_mix(spark, scratch, many_files):
+    # Each document fills more than half a sequence, and none more than one.
+    docs = documents(spark, [(i, "a b " * (1_100 + 20 * i)) for i in range(40)])
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(f"{scratch}/mixed")
+    mixed = spark.read.parquet(f"{scratch}/mixed")
+    assert len(mixed.inputFiles()) > 1
+    sequences = corpus_pipeline.pack_sequences(spark, mixed, "").orderBy("sequence_id").collect()
+    assert [r["doc_id"] for r in sequences] == [r["doc_id"] for r in mixed.orderBy("mix_position").collect()]
