@@ -1,6 +1,6 @@
 """Removal of every passage that stands anywhere else in the corpus as well.
 
-A passage repeats if a string of ``LENGTH`` bytes in it starts at another place too. Every such string (a
+A passage repeats if a string of a given length, ``LENGTH`` bytes if not set, in it starts at another place too. Every such string (a
 suffix of its text, as far as it matters) has a key: the smallest hash of the shorter strings inside it. Equal
 strings have equal keys, and neighbouring ones mostly share theirs. Only stretches of text whose key occurs more
 than once are sent on, each to the task of its key. That task takes them in batches. A batch becomes an array
@@ -25,7 +25,7 @@ from fanpulse.llm.hashing import Joined, groups, slices
 from fanpulse.session import work_dir
 
 LENGTH = 400
-#: Length of the strings whose smallest hash is the key of a longer one.
+#: Length of the strings whose smallest hash is the key of a longer one, or half of that one's if it is shorter.
 INNER = 128
 #: Suffixes that come into an index together.
 BATCH = 500_000
@@ -33,26 +33,27 @@ BATCH = 500_000
 MOST_TOGETHER = 10_000
 
 
-def stretches(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text of ``LENGTH`` bytes or more: its index, the keys of its stretches of suffixes with one
+def stretches(texts: list[bytes], length: int = LENGTH) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text of ``length`` bytes or more: its index, the keys of its stretches of suffixes with one
     key, where these start, with the end of the last, and which keys stand at several places in the text."""
+    inner = min(INNER, length // 2)
     for first, last in groups(texts):
         joined = Joined(texts[first:last])
-        if len(joined.data) < LENGTH:
+        if len(joined.data) < length:
             continue
-        at = np.arange(len(joined.data) - INNER + 1)
-        hashes = least = joined.range_hashes(at, at + INNER)
+        at = np.arange(len(joined.data) - inner + 1)
+        hashes = least = joined.range_hashes(at, at + inner)
         width = 1
-        while width < LENGTH - INNER + 1:  # the smallest of ever more hashes from each place on
-            step = min(width, LENGTH - INNER + 1 - width)
+        while width < length - inner + 1:  # the smallest of ever more hashes from each place on
+            step = min(width, length - inner + 1 - width)
             least = np.minimum(least[:-step], least[step:])
             width += step
         for i, (start, end) in enumerate(zip(joined.starts, joined.ends), first):
-            if end - start >= LENGTH:
-                keys = least[start : end - LENGTH + 1]
+            if end - start >= length:
+                keys = least[start : end - length + 1]
                 cuts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
                 found = keys[cuts[:-1]]
-                own = hashes[start : end - INNER + 1]
+                own = hashes[start : end - inner + 1]
                 values, times = np.unique(own[own <= found.max()], return_counts=True)
                 yield i, found.view(np.int64), cuts, np.intersect1d(values[times > 1], found).view(np.int64)
 
@@ -87,7 +88,7 @@ class SuffixIndex:
             self.levels.append((both[order], both_places[order]))
 
 
-def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def repeated_spans(batches: Iterator[pa.RecordBatch], length: int = LENGTH) -> Iterator[pa.RecordBatch]:
     """The spans (id, start, end) covered by suffixes that another row (key, id, start, bytes, divided) has as well.
 
     Of rows whose key is divided among tasks, every fingerprint is reported too. If only one suffix here has it,
@@ -101,9 +102,9 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         divided.append(batch.column(4).to_numpy(zero_copy_only=False))
         for first, last in groups(texts):
             joined = Joined(texts[first:last])
-            counts = joined.ends - joined.starts - LENGTH + 1
+            counts = joined.ends - joined.starts - length + 1
             at = np.repeat(joined.starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            new.append(joined.range_hashes(at, at + LENGTH))
+            new.append(joined.range_hashes(at, at + length))
             lengths.append(counts)
             if sum(map(len, new)) >= BATCH:
                 index.add(np.concatenate(new))
@@ -124,7 +125,7 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     offset = starts[row] - first_of_row[row]
     for i in range(0, len(run), 50_000):
         part = slice(i, i + 50_000)
-        found = [pa.array(ids[row[part]]), pa.array(run[part] + offset[part]), pa.array(run_end[part] + offset[part] + LENGTH - 1)]
+        found = [pa.array(ids[row[part]]), pa.array(run[part] + offset[part]), pa.array(run_end[part] + offset[part] + length - 1)]
         yield pa.RecordBatch.from_arrays([*found, pa.nulls(len(found[0]), pa.int64())], ["id", "start", "end", "fingerprint"])
     reported = np.repeat(np.concatenate(divided), lengths)
     if not reported.any():
@@ -137,17 +138,19 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         row = np.searchsorted(first_of_row, place, side="right") - 1
         start = place + starts[row] - first_of_row[row]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[row], mask=repeated[place]), pa.array(start), pa.array(start + LENGTH), pa.array(known[i : i + 50_000].view(np.int64))],
+            [pa.array(ids[row], mask=repeated[place]), pa.array(start), pa.array(start + length), pa.array(known[i : i + 50_000].view(np.int64))],
             ["id", "start", "end", "fingerprint"])
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", most_together: int = MOST_TOGETHER) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", most_together: int = MOST_TOGETHER,
+                   length: int = LENGTH, least_words: int = 0) -> DataFrame:
     """``docs`` without ``text``, with ``n_bytes``, ``removed`` and ``kept_text``.
 
     ``removed`` lists the maximal spans (start, end) of UTF-8 bytes that repeat, in order, and ``kept_text`` holds the
     other bytes. All occurrences of a passage go, in one text or in several; matches never go over the end of a
     text. Repeated rows are copies of each other. A null text counts as empty, and columns so named are replaced.
-    ``most_together`` changes how the work is divided, not what is found.
+    ``most_together`` changes how the work is divided, not what is found. Passages repeat from ``length`` bytes on, but
+    spans of under ``LENGTH`` bytes stay if they have fewer than ``least_words`` words, cut ones included.
     """
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c not in (text, "n_bytes", "removed", "kept_text")]
@@ -158,14 +161,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", most_together: int = MOS
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             keys = [[]] * len(batch)
-            for i, found, _, several in stretches(batch.column(3).to_pylist()):
+            for i, found, _, several in stretches(batch.column(3).to_pylist(), length):
                 keys[i] = np.concatenate([found, several])
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(keys, pa.list_(pa.int64()))], ["id", "hash", "n_bytes", "keys"])
 
     path = work_dir(spark, "text-keys")
     rows.select("_id", F.xxhash64("_text"), F.octet_length("_text").cast("long"), "_text").mapInArrow(
         summarise, "id long, hash long, n_bytes long, keys array<long>").write.parquet(path)
-    summary = spark.read.parquet(path).where(f"n_bytes >= {LENGTH}")
+    summary = spark.read.parquet(path).where(f"n_bytes >= {length}")
     copies = summary.groupBy("hash", "n_bytes").agg(F.count("*").alias("copies"), F.min(F.struct("id", "keys")).alias("one"))
     keys = copies.select("one.id", F.explode("one.keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("places")).where("places > 1")
@@ -177,14 +180,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", most_together: int = MOS
         for batch in slices(batches):
             texts, wanted_keys = batch.column(1).to_pylist(), batch.column(2)
             out = []
-            for i, found, cuts, _ in stretches(texts):
+            for i, found, cuts, _ in stretches(texts, length):
                 parts = {d["key"]: d["parts"] for d in batch.column(3)[i].as_py()}
                 for j in np.flatnonzero(np.isin(found, wanted_keys[i].values.to_numpy())):
                     key, row, start = int(found[j]), batch.column(0)[i].as_py(), int(cuts[j])
                     divided = key in parts
                     if divided:  # hashes of whole numbers are the same in every process
                         key = hash((key, hash((row, start)) % parts[key]))
-                    out.append((key, row, start, texts[i][start : cuts[j + 1] + LENGTH - 1], divided))
+                    out.append((key, row, start, texts[i][start : cuts[j + 1] + length - 1], divided))
                 if len(out) > 5_000 or i == len(texts) - 1:
                     yield stretch_rows(out)
                     out = []
@@ -194,7 +197,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", most_together: int = MOS
     found = rows.select("_id", "_text").join(wanted.withColumnRenamed("id", "_id").hint("shuffle_hash"), "_id")
     path = work_dir(spark, "passages")
     found.mapInArrow(cut, "key long, id long, start long, bytes binary, divided boolean").repartition("key").mapInArrow(
-        repeated_spans, "id long, start long, end long, fingerprint long").write.parquet(path)
+        lambda batches: repeated_spans(batches, length), "id long, start long, end long, fingerprint long").write.parquet(path)
     spans = spark.read.parquet(path)
     # Every task reports a fingerprint once, so a list has at most as many entries as there are tasks.
     across = spans.where("fingerprint is not null").groupBy("fingerprint").agg(
@@ -215,6 +218,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", most_together: int = MOS
                         joined[-1]["end"] = max(joined[-1]["end"], span["end"])
                     else:
                         joined.append(span)
+                joined = [s for s in joined if s["end"] - s["start"] >= LENGTH or len(whole_text[s["start"] : s["end"]].split()) >= least_words]
                 for span in joined:
                     parts.append(whole_text[at : span["start"]])
                     at = span["end"]

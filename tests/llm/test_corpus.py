@@ -38,3 +38,11 @@ def test_sequences_follow_the_mix(spark, scratch, many_files):
     assert len(mixed.inputFiles()) > 1
     sequences = corpus_pipeline.pack_sequences(spark, mixed, "").orderBy("sequence_id").collect()
     assert [r["doc_id"] for r in sequences] == [r["doc_id"] for r in mixed.orderBy("mix_position").collect()]
+
+
+def test_short_passages_of_over_50_words_go(spark):
+    # Of the passages that two documents share, one has 51 short words and one has 30 longer ones.
+    many, few = "a b c " * 17, " ".join(f"word{k}" for k in range(30))
+    docs = documents(spark, [(i, f"start{i} {many}middle{i} {few} end{i}") for i in range(2)])
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert left == {i: f"start{i}{i} {few} end{i}" for i in range(2)}
