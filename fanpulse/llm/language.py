@@ -127,6 +127,6 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", ambiguou
     return rows.mapInArrow(decide, schema)
 
 
-def is_held_out(key: str = "doc_id") -> Column:
-    """A fixed quarter of the keys, from which no model learns."""
-    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % 4 == 2
+def is_held_out(key: str = "doc_id", parts: int = 4, part: int = 2) -> Column:
+    """A fixed part of the keys, a quarter if not set, from which no model learns."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % parts == part

@@ -7,7 +7,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanpulse.llm import language, quality
+from fanpulse.llm import language, quality, toxicity
+from fanpulse.llm.centroids import cluster
 from fanpulse.llm.language import is_held_out
 from fanpulse.llm.mixing import interleave
 from fanpulse.llm.neardup import near_duplicates
@@ -20,8 +21,8 @@ from fanpulse.sources.tables import table_path
 
 #: Longest text, in tokens, that a training sequence takes.
 CONTEXT_TOKENS = 4096
-#: Score from which a document counts as good.
-GOOD_SCORE = 0.7
+#: Score from which a document counts as good, or as toxic.
+GOOD_SCORE = TOXIC_SCORE = 0.7
 #: Blocks per cycle of the mix: the crawl's largest source counts four times, its second largest twice.
 SOURCE_SHARES = {"src0": 4, "src1": 2}
 
@@ -40,6 +41,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that never saw the held-out third."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = is_held_out(parts=3, part=1)
+    model = toxicity.train(docs, read(spark, tables_dir, "labels").where(~held_out))
+    scored = toxicity.score(docs.withColumn("held_out", held_out), model)
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, by a model that never saw the held-out quarter."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
@@ -52,6 +62,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector with 64 components, among 40."""
+    return cluster(read(spark, tables_dir, "embeddings"), clusters=40, rounds=5, dimensions=64)
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents the proven quality rules keep, with the measures they are judged by."""
     return apply_rules(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
