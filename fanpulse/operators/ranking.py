@@ -124,3 +124,25 @@ def timeline_pages(
     paged = paged.withColumn("slot", (F.col("n") - F.lit(page_size) * (F.col("page") - 1)).cast("int"))
     wp = Window.partitionBy(by, "page")
     return paged.select(by, "page", "slot", "id", (F.min("id").over(wp) - 1).alias("next_max_id"))
+
+
+def all_pages(posts: DataFrame, page_size: int = 200, by: str = "account", max_id: int | None = None) -> DataFrame:
+    """``timeline_pages`` without a limit: each account's posts up to ``max_id``, down to its oldest one.
+
+    The posts are sorted over all tasks, so that an account with very many is spread over several. Each task's rows are numbered
+    where they lie, and the posts of the account in the tasks before are added. Accounts that are null are left out.
+    """
+    checkpoint_root(posts.sparkSession)
+    rows = posts.where(F.col(by).isNotNull() & F.col("id").isNotNull())
+    if max_id is not None:
+        rows = rows.where(F.col("id") <= max_id)
+    rows = rows.select(by, "id").distinct().repartitionByRange(by, F.desc("id")).sortWithinPartitions(by, F.desc("id"))
+    # The sorted rows are stored: their places must stay as they are counted.
+    placed = rows.select(by, "id", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")).checkpoint()
+    before = Window.partitionBy(by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = placed.groupBy(by, "part").agg(F.min("place").alias("first"), F.count("*").alias("size")).select(
+        by, "part", (F.coalesce(F.sum("size").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    number = F.col("place") + F.col("shift")
+    paged = placed.join(small_side(firsts), [by, "part"]).select(
+        by, (F.floor(number / page_size) + 1).cast("int").alias("page"), (number % page_size + 1).cast("int").alias("slot"), "id")
+    return paged.withColumn("next_max_id", F.min("id").over(Window.partitionBy(by, "page")) - 1)

@@ -10,7 +10,7 @@ from fanpulse.operators.engagement import add_up_stats, timeline_sums
 from fanpulse.operators.filters import originals
 from fanpulse.operators.labels import with_labels
 from fanpulse.operators.posts import timeline_to_posts
-from fanpulse.operators.ranking import timeline_pages
+from fanpulse.operators.ranking import all_pages, timeline_pages
 from fanpulse.plans.common import timeline
 from fanpulse.session import checkpoint_root, work_dir
 from fanpulse.sinks import export_json_lines, write_report_csv
@@ -48,6 +48,17 @@ def timeline_download_job(spark: SparkSession, tables_dir: str, page_size: int =
     return timeline_pages(rows, page_size, pages)
 
 
+#: The highest id that a post of March 2020 can have.
+END_OF_MARCH_2020 = 1356417780940799999
+
+
+def timeline_backfill_job(spark: SparkSession, tables_dir: str, max_id: int = END_OF_MARCH_2020, page_size: int = 200) -> DataFrame:
+    """Each account's stored timeline from the cursor ``max_id`` down to its oldest post, in pages with the cursor for the next
+    request. Going on from an account's ``next_max_id`` gives the pages that follow, and no post twice."""
+    rows = timeline(spark, tables_dir).select(F.col("user.screen_name").alias("account"), "id")
+    return all_pages(rows, page_size, max_id=max_id)
+
+
 def export_posts_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bulk-export timeline rows as JSON lines with epoch-millisecond times and explicit nulls;
     return the export read back."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanpulse.functions import day_of, month_of
@@ -162,6 +162,22 @@ def sport_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.before_after(posts, by=["sport"])
 
 
+def engagement_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's engagement with original posts divides among accounts and sports, with a subtotal per sport and a total.
+
+    The posts are added up per account once; all levels come from these few rows.
+    """
+    posts = originals_of(spark, tables_dir, STATS_INPUT).groupBy("account", month_of("created_at").alias("month")).agg(
+        F.count("*").alias("posts"), *[F.sum(F.coalesce(f"{c}_count", F.lit(0))).alias(f"{c}s") for c in ("retweet", "favorite")])
+    posts = with_sport(posts, table(spark, tables_dir, "accounts"))
+    levels = posts.groupingSets([["month", "sport", "account"], ["month", "sport"], ["month"]], "month", "sport", "account").agg(
+        F.when(F.grouping("sport") == 1, "all").when(F.grouping("account") == 1, "sport").otherwise("account").alias("level"),
+        *[F.sum(c).alias(c) for c in ("posts", "retweets", "favorites")])
+    engagement_sum = F.col("retweets") + F.col("favorites")
+    total = F.max(F.when(F.col("level") == "all", engagement_sum)).over(Window.partitionBy("month"))
+    return levels.select("month", "level", "sport", "account", "posts", "retweets", "favorites", F.try_divide(engagement_sum, total).alias("share"))
+
+
 def projection_job(spark: SparkSession, tables_dir: str, horizon: int = 2) -> DataFrame:
     """Least-squares projection of each account's monthly means ``horizon`` months ahead."""
     return trends.project(originals_of(spark, tables_dir, ENGAGEMENT_INPUT), horizon, ["account"])

@@ -26,6 +26,7 @@ from fanpulse.streaming.sources import envelope_stream, status_stream
 MAX_FILES = 1_000
 
 TAG_COUNTS = "tag string, count bigint"
+TAG_SET_COUNTS = "tags array<string>, count bigint"
 MINUTE_COUNTS = "tag string, minute string, count bigint"
 ONE_TAG_MINUTE_COUNTS = "minute string, count bigint"
 
@@ -43,6 +44,19 @@ def read_tag_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return sinks.read_latest_snapshot(spark, out_dir, TAG_COUNTS)
 
 
+def start_tag_set_counts(spark: SparkSession, capture_dir: str, out_dir: str, checkpoint_dir: str,
+                         max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
+    """Running count of lines per set of rule tags; the complete table is written on every trigger."""
+    use_utc(spark)
+    return sinks.start_complete_snapshots(ops.tag_set_counts(envelope_stream(spark, capture_dir, max_files)), out_dir,
+                                          checkpoint_dir, **trigger)
+
+
+def read_tag_set_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest running counts per set of rule tags."""
+    return sinks.read_latest_snapshot(spark, out_dir, TAG_SET_COUNTS)
+
+
 def start_minute_counts(spark: SparkSession, capture_dir: str, out_dir: str, checkpoint_dir: str,
                         tag: str | None = None, max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
     """Running count per first rule tag and clock minute (or per minute for one ``tag``)."""
