@@ -57,7 +57,23 @@ def groups(texts: list, most_bytes: int = 1 << 18) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
-class Joined:
+class Ranges:
+    """A sequence of 64-bit values whose ranges have hashes."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = values
+
+    @functools.cached_property
+    def sums(self) -> np.ndarray:
+        out = np.zeros(len(self.values) + 1, np.uint64)
+        np.cumsum(self.values * powers(BASE, len(self.values)), out=out[1:])
+        return out
+
+    def range_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * powers(INVERSE, len(self.sums))[starts])
+
+
+class Joined(Ranges):
     """Texts in one byte array, each followed by a line feed."""
 
     def __init__(self, texts: list[bytes]):
@@ -66,13 +82,8 @@ class Joined:
         self.starts = np.concatenate([np.zeros(1, np.int64), self.ends[:-1] + 1])
 
     @functools.cached_property
-    def sums(self) -> np.ndarray:
-        out = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[self.data] * powers(BASE, len(self.data)), out=out[1:])
-        return out
-
-    def range_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * powers(INVERSE, len(self.data))[starts])
+    def values(self) -> np.ndarray:
+        return BYTE_VALUES[self.data]
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Where words start and end."""

@@ -28,7 +28,7 @@ from fanpulse.session import work_dir
 
 TREES = 6
 #: Tokens that a document follows at each level of a tree.
-BRANCHES = (1, 2, 2)
+BRANCHES = (1, 2)
 #: Documents of a node that needs no further branching.
 SMALL_NODE = 256
 #: Documents that are compared in one task; a node of the last level that has more is split, and
@@ -133,20 +133,20 @@ def exact_places(docs: DataFrame, components: DataFrame, percent: int) -> DataFr
     docs.join(components.withColumnRenamed("node", "id"), "id", "left").select("id", "text", F.coalesce("component", "id")).mapInArrow(
         first_shingles, "id long, component long, node long, smaller boolean").write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
-    groups = rows.groupBy("node").agg(
-        F.count("*").alias("size"), F.count_if("smaller").alias("n_smaller"), F.min("component").alias("least"), F.max("component").alias("most"))
-    rows = rows.join(groups.where("least < most and n_smaller > 0").drop("least", "most"), "node")
-    # Blocks of a large group meet in pairs, except for two blocks that hold only larger sets.
-    one_task = F.col("size") <= MOST_COMPARED
+    # Documents of one component need no comparison with each other. So the largest one of each group only meets the others.
+    sizes = rows.groupBy("node", "component").agg(F.count("*").alias("n"), F.count_if("smaller").alias("n_smaller"))
+    groups = sizes.groupBy("node").agg(F.sum("n").alias("size"), F.sum("n_smaller").alias("n_smaller"), F.max(F.struct("n", "component")).alias("largest"))
+    groups = groups.where("size > largest.n and n_smaller > 0").select(
+        "node", F.col("largest.component").alias("family"), F.col("largest.n").alias("n_family"), (F.col("size") - F.col("largest.n")).alias("n_others"))
+    rows = rows.join(groups, "node")
+    one_task = F.col("n_family") + F.col("n_others") <= MOST_COMPARED
     blocks = lambda n: F.ceil(n / (MOST_COMPARED // 2))
-    rows = rows.withColumns({"own": F.when(one_task, 1).otherwise(blocks(F.col("n_smaller"))),
-                             "others": F.when(one_task, 0).otherwise(blocks(F.col("size") - F.col("n_smaller")))})
-    dealt = F.xxhash64("id")
-    rows = rows.withColumn("block", F.when(F.col("smaller") | (F.col("others") == 0), F.pmod(dealt, "own")).otherwise(
-        F.col("own") + F.pmod(dealt, F.greatest("others", F.lit(1)))))
-    last = F.when(F.col("block") < F.col("own"), F.col("own") + F.col("others") - 1).otherwise(F.col("own") - 1)
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))))
-    return rows.select("id", "node", (F.least("block", "other") * (F.col("own") + F.col("others")) + F.greatest("block", "other")).alias("piece"))
+    rows = rows.withColumns({"others": F.when(one_task, 1).otherwise(blocks(F.col("n_others"))), "families": blocks(F.col("n_family")),
+                             "in_family": F.col("component") == F.col("family"), "dealt": F.xxhash64("id")})
+    own = F.when(one_task, 0).when(F.col("in_family"), F.col("others") + F.pmod("dealt", "families")).otherwise(F.pmod("dealt", "others"))
+    last = F.when(one_task, 0).when(F.col("in_family"), F.col("others") - 1).otherwise(F.col("others") + F.col("families") - 1)
+    rows = rows.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))))
+    return rows.select("id", "node", (F.least("block", "other") * (F.col("others") + F.col("families")) + F.greatest("block", "other")).alias("piece"))
 
 
 def similar_in_node(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:

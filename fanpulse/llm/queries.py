@@ -96,10 +96,14 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of each document repeats elsewhere, and a checksum of what is left of it."""
+    """How much of each document repeats elsewhere, a checksum of what is left of it, and that text.
+
+    A passage may end inside a character; what is left of one shows as a replacement character.
+    """
     cleaned = remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return cleaned.select(
         "doc_id", "n_bytes",
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept_text", 256).alias("kept_sha256"))
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept_text").cast("string")).alias("text"))

@@ -9,7 +9,7 @@ import corpus_pipeline
 
 def documents(spark, rows):
     """Made-up documents (doc_id, text)."""
-    return spark.createDataFrame([(i, t, "en", "src0", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    return spark.createDataFrame([(i, t, "en", "src0", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
 
 
 def test_repeated_rows_leave_one_document(spark):
@@ -41,8 +41,16 @@ def test_sequences_follow_the_mix(spark, scratch, many_files):
 
 
 def test_short_passages_of_over_50_words_go(spark):
-    # Of the passages that two documents share, one has 51 short words and one has 30 longer ones.
-    many, few = "a b c " * 17, " ".join(f"word{k}" for k in range(30))
-    docs = documents(spark, [(i, f"start{i} {many}middle{i} {few} end{i}") for i in range(2)])
+    # Of the passages that two documents share, one has 51 short words, parted differently, and one has 30 longer ones.
+    many, few = ["a", "b", "c"] * 17, " ".join(f"word{k}" for k in range(30))
+    docs = documents(spark, [(i, f"start{i} {' \t'[i].join(many)} middle{i} {few} end{i}") for i in range(2)])
     left = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
-    assert left == {i: f"start{i}{i} {few} end{i}" for i in range(2)}
+    assert left == {i: f"start{i}  middle{i} {few} end{i}" for i in range(2)}
+
+
+def test_cut_words_do_not_count(spark):
+    # 49 whole words that two documents share, between two words of which they share a part.
+    shared = " ".join(f"word{k}" for k in range(49))
+    docs = documents(spark, [(i, f"{i}begin {shared} end{i}") for i in range(2)] + [(2, None), (3, " ")])
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert left == {0: f"0begin {shared} end0", 1: f"1begin {shared} end1", 2: "", 3: " "}

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fanpulse.llm import language, neardup, quality
+from fanpulse.llm import language, neardup, quality, repeats
 from fanpulse.llm.mixing import interleave
 from fanpulse.llm.neardup import near_duplicates
 from fanpulse.llm.packing import default_tokenizer, pack
@@ -138,6 +138,28 @@ def test_repeats_equal_brute_force(spark, docs, most_together):
         assert sum(s["end"] - s["start"] for s in row["removed"]) == len(gone) and row["n_bytes"] == len(text)
 
 
+@pytest.mark.parametrize("most_together", [10_000, 1])
+def test_repeated_runs_of_words_equal_brute_force(spark, monkeypatch, most_together):
+    # Made-up texts over few words, some of them with pieces of others; every key has an index of its own.
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 1)
+    draw = np.random.default_rng(8)
+    texts = [list(draw.choice(["a", "bb", "ccc", "dé", "e"], n)) for n in draw.integers(0, 60, 80)]
+    for i in range(20):
+        texts[i] += texts[i + 20][3:40]
+    texts = {i: draw.choice([" ", "\n", " \t "]).join(t) + " " for i, t in enumerate(texts)}
+    places = {i: [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", t.encode())] for i, t in texts.items()}
+    words = {i: [texts[i].encode()[a:b] for a, b in places[i]] for i in texts}
+    seen = Counter(tuple(w[k : k + 9]) for w in words.values() for k in range(len(w) - 8))
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in texts.items()], "_id long, text string, _text string, id string")
+    for row in remove_repeats(docs, length=9, words=True, most_together=most_together).collect():
+        i, gone = row["_id"], set()
+        for k in range(len(words[i]) - 8):
+            if seen[tuple(words[i][k : k + 9])] > 1:
+                gone.update(range(places[i][k][0], places[i][k + 8][1]))
+        assert bytes(row["kept_text"]) == bytes(b for k, b in enumerate(texts[i].encode()) if k not in gone)
+        assert (row["_text"], row["id"]) == ("x", "y")
+
+
 def test_near_duplicates_equal_an_exact_join(docs):
     sets = {}
     for i, t in docs.collect():
@@ -173,6 +195,22 @@ def test_pairs_inside_a_large_family_are_found(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(200)}
 
 
+def test_one_large_family_meets_outsiders_only(spark, monkeypatch):
+    # Made-up pages that are all linked, and one that isn't yet, though it is as similar.
+    monkeypatch.setattr(neardup, "MOST_COMPARED", 20)
+    rows = {}
+    for n in (100, 200, 400):
+        docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(40)) + (f" page{i}" if i else " another page")) for i in range(n)], "id long, text string")
+        linked = spark.createDataFrame([(i, 1) for i in range(2, n)], "node long, component long")
+        places = neardup.exact_places(docs, linked, 85).collect()
+        rows[n] = len(places)
+        met = defaultdict(set)
+        for r in places:
+            met[r["node"], r["piece"]].add(r["id"])
+        assert set(range(1, n)) == set().union(*(m for m in met.values() if 0 in m)) - {0}
+    assert rows[200] <= 2.2 * rows[100] and rows[400] <= 2.2 * rows[200]
+
+
 def test_a_row_without_a_key_leaves_its_copies_linked(spark):
     copies = spark.createDataFrame([(i, "one text that several rows have") for i in (None, 3, 2)], "doc_id long, text string")
     rows = {r["doc_id"]: (r["component_id"], r["kept"]) for r in near_duplicates(copies).collect()}
