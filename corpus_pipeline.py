@@ -16,7 +16,7 @@ from fanpulse.session import work_dir
 
 #: Dropped documents whose keys (8 bytes each) are sent to all tasks; more of them are joined by a shuffle.
 MOST_BROADCAST = 1_000_000
-#: Words from which on a repeated passage goes, however short they are.
+#: Words from which on a repeated passage goes.
 PASSAGE_WORDS = 51
 
 
@@ -44,15 +44,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of over 50 words, or of 400 bytes, that repeat elsewhere; those of which nothing is left go.
+    """Documents without the passages of over 50 words that repeat elsewhere, whatever white space parts the words.
 
-    The shortest such passage has words of one byte with one byte between them.
-    A passage may end inside a character, whose other bytes are then dropped as well.
+    Documents of which only white space is left go; those that nothing was taken from stay, whatever they are. A null text counts as empty.
     """
-    cleaned = remove_repeats(docs, length=2 * PASSAGE_WORDS - 1, least_words=PASSAGE_WORDS).where((F.octet_length("kept_text") > 0) | (F.col("n_bytes") == 0))
-    text = F.col("kept_text").cast("string")
-    text = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
-    return cleaned.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
+    cleaned = remove_repeats(docs, length=PASSAGE_WORDS, words=True).withColumn("text", F.col("kept_text").cast("string"))
+    cleaned = cleaned.where((F.size("removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
