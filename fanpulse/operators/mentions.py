@@ -97,7 +97,11 @@ def term_pattern(terms: list[str]) -> str:
 
 
 def names_any_term(text_col: str, terms: list[str]) -> F.Column:
-    """True when the text contains any of ``terms`` as a whole word, ignoring case."""
+    """True when the text contains any of ``terms`` as a whole word, ignoring case. Blank terms match nothing, so
+    without any other one no text does."""
+    terms = [t for t in terms if t.strip()]
+    if not terms:
+        return F.lit(False)
     return F.lower(F.col(text_col)).rlike(term_pattern(terms))
 
 

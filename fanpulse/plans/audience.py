@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanpulse.functions import iso_time
+from fanpulse.operators.influence import influence
 from fanpulse.operators.nearby import counts_around
 from fanpulse.operators.overlap import shared_members
-from fanpulse.plans.common import envelopes
-from fanpulse.sources.envelopes import rule_tags
+from fanpulse.plans.common import envelopes, stored_posts_of
+from fanpulse.sources.envelopes import flatten_envelopes, rule_tags
 
 #: What the tags of the two kinds of capture rules start with; a team's handle follows.
 BY_TEAM, TO_TEAM = "From", "To"
@@ -41,3 +42,11 @@ def shared_fans(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = envelopes(spark, tables_dir).select(F.col("data.author_id").alias("fan"), F.explode(rule_tags()).alias("tag"))
     found = shared_members(lines.select("fan", team_of("tag", TO_TEAM).alias("team")), "team", "fan")
     return found.withColumnsRenamed({"members_a": "fans_a", "members_b": "fans_b", "shared": "shared_fans"})
+
+
+def fan_influence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How influential every team account and fan is in the graph of who addresses whom, over live and stored posts."""
+    live = flatten_envelopes(envelopes(spark, tables_dir)).select("username", F.explode("tags").alias("tag"))
+    live = live.select(F.lower("username").alias("a"), F.lower(team_of("tag", TO_TEAM)).alias("b"))
+    stored = stored_posts_of(spark, tables_dir, ("author", "reply_to")).select(F.lower("author").alias("a"), F.lower("reply_to").alias("b"))
+    return influence(live.unionByName(stored)).withColumnRenamed("node", "handle")

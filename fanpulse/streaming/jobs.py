@@ -10,18 +10,23 @@ backlog after downtime is worked off in several batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fanpulse import schemas
+from fanpulse.functions import iso_time
 from fanpulse.operators.mentions import find_terms, names_any_term
 from fanpulse.operators.posts import envelopes_to_posts
 from fanpulse.session import use_utc
+from fanpulse.sources.envelopes import flatten_envelopes, rule_tags
 from fanpulse.streaming import operators as ops
 from fanpulse.streaming import sinks
 from fanpulse.streaming.sources import envelope_stream, status_stream
 
+#: Where the state of a stream is kept; state of one's own needs the second kind of store.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: Landed files that one micro-batch takes unless told otherwise.
 MAX_FILES = 1_000
 
@@ -133,6 +138,93 @@ def read_unique_posts(spark: SparkSession, out_dir: str) -> DataFrame:
     ).parquet(out_dir)
 
 
+def start_fan_sessions(spark: SparkSession, capture_dir: str, out_dir: str, checkpoint_dir: str,
+                       gap_minutes: int = 30, max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
+    """Sessions of activity of every author, each written once, when no line can change it any more."""
+    use_utc(spark)
+    return sinks.start_files(ops.fan_sessions(envelope_stream(spark, capture_dir, max_files), gap_minutes), out_dir, checkpoint_dir, **trigger)
+
+
+def read_fan_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sessions that have ended so far."""
+    return spark.read.schema("author_id string, session_start timestamp, last_post timestamp, posts bigint").parquet(out_dir)
+
+
+def start_tag_surges(spark: SparkSession, capture_dir: str, out_dir: str, checkpoint_dir: str,
+                     max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
+    """One alarm for every jump of a rule tag's rate, written once the minute is complete. Its state is kept in RocksDB."""
+    use_utc(spark)
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings that it started with
+    try:
+        return sinks.start_files(ops.tag_surges(envelope_stream(spark, capture_dir, max_files)), out_dir, checkpoint_dir, **trigger)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def read_tag_surges(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alarms raised so far."""
+    return spark.read.schema(ops.SURGES).parquet(out_dir)
+
+
+FAN_POSTS = "feed string, handle string, id string, time timestamp, last_time timestamp, batch string"
+
+
+def start_fan_roster(spark: SparkSession, landing_dir: str, roster_dir: str, checkpoint_dir: str, feed: str,
+                     feed_format: str = "parquet", max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
+    """Note which fan posted what in one of the live feeds: ``capture`` or ``statuses``.
+
+    Both feeds add to the roster at ``roster_dir``, in any order, each with a checkpoint of its own. A batch adds a row
+    for each post, however often it was delivered; nothing waits in memory for the other feed.
+    """
+    use_utc(spark)
+    if feed == "capture":
+        rows = flatten_envelopes(envelope_stream(spark, landing_dir, max_files)).select(
+            F.lower("username").alias("handle"), "id", F.col("created_at").alias("time"))
+    else:
+        rows = status_stream(spark, landing_dir, feed_format, max_files).select(
+            F.lower("screen_name").alias("handle"), F.col("status_id").cast("string").alias("id"), F.col("created_at").alias("time"))
+    each = lambda batch: batch.where("handle is not null").groupBy("handle", "id").agg(F.min("time").alias("time"), F.max("time").alias("last_time"))
+    return sinks.start_table_appends(rows, f"{roster_dir}/feed={feed}", checkpoint_dir, transform=each, **trigger)
+
+
+def read_fan_roster(spark: SparkSession, roster_dir: str) -> DataFrame:
+    """Every fan seen so far, with the number of posts in each feed and the first and last time."""
+    posts = spark.read.schema(FAN_POSTS).parquet(roster_dir).groupBy("handle", "feed", "id").agg(
+        F.min("time").alias("time"), F.max("last_time").alias("last_time"))
+    own = lambda feed: F.count(F.when(F.col("feed") == feed, F.col("id")))
+    seen = lambda feed: F.count_if(F.col("feed") == feed) > 0
+    return posts.groupBy("handle").agg(
+        own("capture").alias("capture_posts"), own("statuses").alias("feed_posts"), (seen("capture") & seen("statuses")).alias("in_both"),
+        F.min("time").alias("first_seen"), F.max("last_time").alias("last_seen"))
+
+
+#: 2 to this power registers: estimates are within 2 % nearly always.
+SKETCH_BITS = 15
+
+
+def start_fan_reach(spark: SparkSession, capture_dir: str, summary_dir: str, checkpoint_dir: str,
+                    max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
+    """Store a small summary of the authors of every rule tag and hour. New files only add summaries; none is read again."""
+    use_utc(spark)
+    lines = envelope_stream(spark, capture_dir, max_files).select(
+        F.explode(rule_tags()).alias("tag"), F.date_trunc("hour", iso_time("data.created_at")).alias("hour"), F.col("data.author_id").alias("author_id"))
+    sketch = lambda batch: batch.where("tag is not null and hour is not null and author_id is not null").groupBy("tag", "hour").agg(
+        F.hll_sketch_agg("author_id", SKETCH_BITS).alias("authors"))
+    return sinks.start_table_appends(lines, summary_dir, checkpoint_dir, transform=sketch, **trigger)
+
+
+def read_fan_reach(spark: SparkSession, summary_dir: str) -> DataFrame:
+    """Estimated distinct authors of every rule tag over every run of its hours, from the stored summaries alone."""
+    hours = spark.read.schema("tag string, hour timestamp, authors binary, batch string").parquet(summary_dir).groupBy("tag", "hour").agg(
+        F.hll_union_agg("authors").alias("authors"))
+    starts = hours.select("tag", F.col("hour").alias("from_hour"))
+    onwards = Window.partitionBy("tag", "from_hour").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    runs = hours.join(starts, "tag").where("from_hour <= hour")
+    return runs.select("tag", "from_hour", F.col("hour").alias("to_hour"),
+                       F.hll_sketch_estimate(F.hll_union_agg("authors").over(onwards)).cast("double").alias("fans"))
+
+
 def start_live_posts(spark: SparkSession, capture_dir: str, posts_dir: str, checkpoint_dir: str,
                      max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
     """Decode live lines into canonical posts and append them to the posts table at ``posts_dir``, beside the
@@ -178,7 +270,7 @@ def bounded_terms(terms: DataFrame, max_terms: int = PATTERN_MAX_TERMS) -> list[
     """The tracked terms as a list if there are at most ``max_terms`` of them, else None."""
     if terms.limit(max_terms + 1).count() > max_terms:
         return None
-    return [r["term"] for r in terms.select("term").where(F.col("term").rlike(r"\S")).collect()]
+    return [r["term"] for r in terms.select("term").where("term is not null").collect()]
 
 
 def naming_terms(feed: DataFrame, terms: DataFrame, term_list: list[str] | None) -> DataFrame:

@@ -118,8 +118,9 @@ def start_bounded_files(df: DataFrame, out_dir: str, checkpoint: str, max_record
 
 
 def start_table_appends(df: DataFrame, partition_dir: str, checkpoint: str, available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
-    """Append each micro-batch to a Parquet table as ``<partition_dir>/batch=live-<stream>-<id>``.
+                        processing_time: str | None = None,
+                        transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Append each micro-batch, or what ``transform`` makes of it, to a Parquet table as ``<partition_dir>/batch=live-<stream>-<id>``.
 
     A re-run of a batch after a failure replaces its own partition only. Spark's file sink would leave a log
     that hides from readers whatever else the table holds. ``<stream>`` stands for the checkpoint folder,
@@ -128,7 +129,8 @@ def start_table_appends(df: DataFrame, partition_dir: str, checkpoint: str, avai
     stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{partition_dir}/batch=live-{stream}-{batch_id:012d}")
+        rows = transform(batch) if transform else batch
+        rows.write.mode("overwrite").parquet(f"{partition_dir}/batch=live-{stream}-{batch_id:012d}")
 
     w = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(w, available_now, processing_time).start()
