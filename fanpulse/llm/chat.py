@@ -8,7 +8,7 @@ no text can end its block and every text can be read back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, SEP, NEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_next|>", "<|im_end|>"
@@ -29,41 +29,32 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
                  text: str = "text", learned_role: str = "assistant") -> DataFrame:
     """One row per conversation: its id, ``formatted``, and ``loss``, the spans to be learned.
 
-    A span has ``start`` (from 0) and ``length`` in characters of ``formatted``, and covers the text of one
-    turn of ``learned_role``, without markers. Turns are ordered by ``turn``, then role and text; null
-    turns come first, null roles and texts count as empty, repeated rows are turns of their own, and
+    A span has ``start`` (from 0) and ``length`` in characters of ``formatted``, and ``first_byte`` and ``n_bytes``, the same
+    in UTF-8. It covers the text of one turn of ``learned_role``, without markers. Turns are ordered by ``turn``, then role and
+    text; null turns come first, null roles and texts count as empty, repeated rows are turns of their own, and
     further columns are left out.
     """
     rows = turns.select(
         F.col(conversation), F.col(turn).alias("_turn"),
         escape(F.coalesce(role, F.lit(""))).alias("_role"), escape(F.coalesce(text, F.lit(""))).alias("_text"),
     )
-    ordered = rows.groupBy(conversation).agg(F.sort_array(F.collect_list(F.struct("_turn", "_role", "_text"))).alias("_turns"))
-    blocks = ordered.select(conversation, F.expr("""
-        aggregate(_turns, cast(array() as array<struct<role: string, texts: array<string>>>), (blocks, t) ->
-            if(try_element_at(blocks, -1).role = t._role,
-               concat(slice(blocks, 1, size(blocks) - 1),
-                      array(struct(t._role as role, concat(try_element_at(blocks, -1).texts, array(t._text)) as texts))),
-               concat(blocks, array(struct(t._role as role, array(t._text) as texts)))))
-    """).alias("_blocks"))
-    segments = blocks.select(conversation, F.flatten(F.transform("_blocks", lambda b: F.concat(
-        F.array(F.struct(F.concat(F.lit(START), b["role"], F.lit(SEP)).alias("text"), F.lit(False).alias("loss"))),
-        F.flatten(F.transform(b["texts"], lambda t, i: F.array(
-            F.struct(F.when(i > 0, NEXT).otherwise("").alias("text"), F.lit(False).alias("loss")),
-            F.struct(t.alias("text"), (b["role"] == learned_role).alias("loss")),
-        ))),
-        F.array(F.struct(F.lit(END).alias("text"), F.lit(False).alias("loss"))),
-    ))).alias("_segments"))
-    return segments.select(
+    in_order = Window.partitionBy(conversation).orderBy("_turn", "_role", "_text")
+    before = F.lag("_role").over(in_order)
+    opening = F.concat(F.lit(START), F.col("_role"), F.lit(SEP))
+    marked = rows.select("*", F.row_number().over(in_order).alias("_n"), F.when(before.isNull(), opening).when(
+        before == F.col("_role"), F.lit(NEXT)).otherwise(F.concat(F.lit(END), opening)).alias("_marker"))
+    # Where a turn's text ends in the whole one: running sums, so that a long conversation takes time in proportion.
+    up_to = Window.partitionBy(conversation).orderBy("_n").rowsBetween(Window.unboundedPreceding, 0)
+    size, n_bytes = F.length("_text").cast("long"), F.octet_length("_text").cast("long")
+    placed = marked.select(conversation, F.struct(
+        "_n", F.concat("_marker", "_text").alias("text"), (F.col("_role") == learned_role).alias("learned"), F.struct(
+            (F.sum(F.length("_marker") + size).over(up_to) - size).alias("start"), size.alias("length"),
+            (F.sum(F.octet_length("_marker") + n_bytes).over(up_to) - n_bytes).alias("first_byte"), n_bytes.alias("n_bytes")).alias("span")).alias("_piece"))
+    pieces = placed.groupBy(conversation).agg(F.sort_array(F.collect_list("_piece")).alias("_pieces"))
+    return pieces.select(
         conversation,
-        F.array_join(F.transform("_segments", lambda s: s["text"]), "").alias("formatted"),
-        F.expr("""
-            aggregate(_segments, struct(0L as at, cast(array() as array<struct<start: bigint, length: bigint>>) as spans),
-                (a, s) -> struct(a.at + length(s.text) as at,
-                                 if(s.loss, concat(a.spans, array(struct(a.at as start, cast(length(s.text) as bigint) as length))),
-                                    a.spans) as spans),
-                a -> a.spans)
-        """).alias("loss"),
+        F.concat(F.array_join(F.transform("_pieces", lambda p: p["text"]), ""), F.lit(END)).alias("formatted"),
+        F.transform(F.filter("_pieces", lambda p: p["learned"]), lambda p: p["span"]).alias("loss"),
     )
 
 
@@ -79,8 +70,8 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learned(formatted: str = "formatted", loss: str = "loss") -> Column:
     """The texts under the loss spans, in order, as they were before formatting."""
-    parts = F.transform(loss, lambda s: F.substring(F.col(formatted), (s["start"] + 1).cast("int"), s["length"].cast("int")))
-    return F.transform(parts, unescape)
+    part = lambda s: F.substring(F.col(formatted).cast("binary"), (s["first_byte"] + 1).cast("int"), s["n_bytes"].cast("int"))
+    return F.transform(loss, lambda s: unescape(part(s).cast("string")))
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:

@@ -20,9 +20,8 @@ from fanpulse.llm.hashing import Joined, groups
 
 FEATURES = 1 << 12
 UNDETERMINED = "und"
-#: Languages that a model can tell apart, and texts it learns each of them from.
-MOST_LANGUAGES = 500
-TEXTS_PER_LANGUAGE = 1_024
+#: Texts that a model learns each language from, and all of them together; with very many languages, each has fewer.
+TEXTS_PER_LANGUAGE, MOST_TEXTS = 1_024, 65_536
 #: Parts in which a language's texts are chosen, so that a common one isn't ranked by one task.
 PARTS = 64
 
@@ -69,12 +68,16 @@ class LanguageModel:
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
     """Learns from at most ``TEXTS_PER_LANGUAGE`` whole texts of each language, chosen by hash of ``key``.
 
-    Rows with a null text or language teach nothing. Only the texts' features (16 KB each) leave the
-    executors.
+    Rows with a null text or language teach nothing; if that is all rows, every text is undetermined. Only the texts'
+    features (8 KB each) leave the executors.
     """
     known = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull())
+    each = min(TEXTS_PER_LANGUAGE, max(1, MOST_TEXTS // max(1, known.select(language).distinct().count())))
     order = Window.partitionBy(language, F.pmod(F.xxhash64(key), F.lit(PARTS))).orderBy(F.xxhash64(key), key)
-    chosen = known.select(key, language).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= TEXTS_PER_LANGUAGE // PARTS)
+    chosen = known.select(key, language).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= -(-each // PARTS))
+    if each < PARTS:  # even one text of every part would be too many
+        order = Window.partitionBy(language).orderBy(F.xxhash64(key), key)
+        chosen = chosen.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= each)
     texts = known.select(key, text).join(F.broadcast(chosen.select(key, F.col(language).alias("_language"))), key)
 
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,9 +88,7 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", language: st
     rows = texts.select(text, F.col("_language").cast("string")).mapInArrow(represent, "language string, x binary").toArrow()
     languages = sorted(set(rows["language"].to_pylist()))
     if not languages:
-        raise ValueError("no text with a language to learn from")
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
+        return LanguageModel([], np.zeros((0, 1)), np.zeros((FEATURES, 1), np.float32), np.zeros(1))
     x = np.stack([np.frombuffer(v, np.float16) for v in rows["x"].to_pylist()]).astype(np.float32)
     codes = codewords(len(languages))
     y = codes[np.searchsorted(languages, rows["language"].to_pylist())].astype(np.float32)
@@ -103,7 +104,7 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", language: st
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", ambiguous_below: float = 0.6) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``; columns so named are replaced.
 
-    A null text or one without a letter is ``und`` with score 0, and not ambiguous. A text is ambiguous
+    A null text or one without a letter is ``und`` with score 0, and not ambiguous; so are all texts if the model knows no language. A text is ambiguous
     if its best language has less than ``ambiguous_below`` of the likelihood.
     """
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous")]
@@ -114,12 +115,12 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", ambiguou
             texts = batch.column(kept.index(text))
             lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-            for first in range(0, len(texts), 500):
+            for first in range(0, len(texts) if model.languages else 0, 500):
                 part = slice(first, first + 500)
                 best[part], score[part] = model.predict(features(texts[part]))
             best[~lettered], score[~lettered] = len(model.languages), 0
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(lettered & (score < ambiguous_below))],
+                [*batch.columns, pa.array(names[best], pa.string()), pa.array(score), pa.array((best < len(model.languages)) & (score < ambiguous_below))],
                 [*kept, "lang_pred", "score", "ambiguous"])
 
     rows = docs.select(*[F.col(f"`{c}`") for c in kept])

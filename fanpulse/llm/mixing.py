@@ -66,16 +66,18 @@ def interleave(docs: DataFrame, shares: dict[str, int], other_share: int = 1, ke
         raise ValueError("shares must be positive")
     given = F.create_map(*[F.lit(x) for pair in (shares or {"": other_share}).items() for x in pair])
     hashed = F.xxhash64(F.col(key))
-    docs = docs.drop("mix_position").withColumns({
-        "_source": F.coalesce(F.col(source).cast("string"), F.lit("")), "_hash": hashed,
-        "_bucket": F.pmod(hashed, F.lit(BUCKETS))})
+    # The document travels as one column, so that its names can't clash with those used here.
+    kept = [c for c in docs.columns if c != "mix_position"]
+    docs = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_document"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("_source"),
+        F.col(key).alias("_key"), hashed.alias("_hash"), F.pmod(hashed, F.lit(BUCKETS)).alias("_bucket"))
     counts = docs.groupBy("_source", "_bucket").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("_source", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
     totals = counts.groupBy("_source").agg(F.expr(f"(sum(_n) + {block_docs - 1}) div {block_docs}").alias("_blocks"))
     totals = totals.withColumn("_share", F.coalesce(given[F.col("_source")], F.lit(other_share)).cast("long"))
     numbered = docs.join(firsts, ["_source", "_bucket"]).withColumn("_number", F.col("_first") - 1 + F.row_number().over(
-        Window.partitionBy("_source", "_bucket").orderBy("_hash", key)))
+        Window.partitionBy("_source", "_bucket").orderBy("_hash", "_key")))
     placed = numbered.join(F.broadcast(_layouts(totals)), "_source")
     placed = placed.withColumn("_block", F.expr(f"_number div {block_docs}"))
     placed = placed.withColumn("_phase", F.expr("element_at(filter(_phases, p -> p.from_cycle <= _block div _share), -1)"))
@@ -83,5 +85,4 @@ def interleave(docs: DataFrame, shares: dict[str, int], other_share: int = 1, ke
         (_phase.first_place + (_block div _share - _phase.from_cycle) * _phase.length
          + _phase.places[cast(_block % _share as int)]) * {block_docs} + _number % {block_docs}
     """)
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("_source", "_hash", "_bucket")]
-    return placed.select(*kept, position.alias("mix_position"))
+    return placed.select(*[F.col("_document")[c].alias(c) for c in kept], position.alias("mix_position"))

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from fanpulse.llm.chat import format_chats, read_learned, read_turns
+from fanpulse.llm.chat import chat_digests, format_chats, read_learned, read_turns
 from fanpulse.llm.components import connected_components
 from fanpulse.llm.neighbours import nearest
 
@@ -23,6 +25,15 @@ def test_chats_read_back(spark):
     assert format_chats(turns.limit(0)).count() == 0
 
 
+def test_digests_are_those_of_the_turns(spark):
+    # Made-up chat: many turns, with a role twice in a row and characters of several bytes.
+    rows = [(1, i, "assistant" if i % 3 else "user", f"é {i} </s>") for i in range(3000)]
+    got = chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).first()
+    learned = "".join(t for *_, r, t in rows if r == "assistant")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert tuple(got)[:5] == (1, 3000, digest("".join(f"{r}\n{t}\n" for *_, r, t in rows)), len(learned), digest(learned))
+
+
 def test_neighbours_are_found(spark):
     random = np.random.default_rng(3)
     x = random.normal(size=(9000, 16)) * random.uniform(0.5, 1.5, (9000, 1))

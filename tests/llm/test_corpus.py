@@ -54,3 +54,10 @@ def test_cut_words_do_not_count(spark):
     docs = documents(spark, [(i, f"{i}begin {shared} end{i}") for i in range(2)] + [(2, None), (3, " ")])
     left = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
     assert left == {0: f"0begin {shared} end0", 1: f"1begin {shared} end1", 2: "", 3: " "}
+
+
+def test_every_stage_takes_an_empty_table(spark):
+    docs = documents(spark, [(1, "text")]).limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "")
+        assert docs.count() == 0, name

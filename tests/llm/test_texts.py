@@ -217,6 +217,28 @@ def test_a_row_without_a_key_leaves_its_copies_linked(spark):
     assert rows == {None: (None, True), 3: (2, False), 2: (2, True)}
 
 
+def test_columns_named_like_those_of_the_mix_are_kept(spark):
+    docs = spark.createDataFrame([(i, "a", 7 * i, "x", -1) for i in range(5)], "doc_id long, source string, _number long, _first string, mix_position long")
+    rows = interleave(docs, {}).collect()
+    assert {(r["doc_id"], r["_number"], r["_first"]) for r in rows} == {(i, 7 * i, "x") for i in range(5)} and all(r["mix_position"] >= 0 for r in rows)
+
+
+def test_without_a_known_language_all_is_undetermined(spark, odd_docs):
+    unknown = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    for docs in (unknown, odd_docs.limit(0)):
+        found = language.identify(docs, language.train(docs)).collect()
+        assert len(found) == docs.count() and all((r["lang_pred"], r["score"], r["ambiguous"]) == ("und", 0.0, False) for r in found)
+
+
+def test_very_many_languages_share_the_texts_to_learn_from(spark, monkeypatch):
+    monkeypatch.setattr(language, "MOST_TEXTS", 60)
+    # Made-up languages, each with letters of its own.
+    docs = spark.range(1200).select(F.col("id").alias("doc_id"), F.concat(F.lit("l"), F.col("id") % 20).alias("lang"), F.array_join(F.transform(
+        F.sequence(F.lit(1), F.lit(30)), lambda k: F.substring(F.md5(F.concat((F.col("id") % 20).cast("string"), (k % 9).cast("string"))), 1, 6)), " ").alias("text"))
+    found = language.identify(docs, language.train(docs))
+    assert found.where("lang_pred = lang").count() >= 1190
+
+
 def test_mix_keeps_every_source_within_a_block(spark):
     # Sources of very different size, one without a name.
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 6, "big").when(F.col("id") % 10 < 9, "mid").alias("source"))
