@@ -3,8 +3,6 @@ statistics, before/after comparisons, projections, top posts and rule tagging.""
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,9 +26,9 @@ from fanpulse.plans.common import (
     timeline,
 )
 from fanpulse.schemas import POSTS_TABLE
-from fanpulse.session import work_dir
+from fanpulse.session import checkpoint_root, work_dir
 from fanpulse.sinks import write_table
-from fanpulse.storage import matching
+from fanpulse.storage import exists
 
 STATS_INPUT = ("account", "created_at", "favorite_count", "retweet_count")
 ENGAGEMENT_INPUT = ("account", "created_at", "retweet_count", "favorite_count", "reply_count")
@@ -65,67 +63,42 @@ def all_source_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.unionByName(tl).unionByName(live)
 
 
-DEDUPED = "source string, id bigint, copies bigint, created_at timestamp, text string"
+DEDUPED = "source string, id bigint, copies bigint, created_at timestamp, text string, id_range bigint"
+
+# Ids are grouped into ranges of 2^52, at most 2^12 of them; post ids that grow with time put new posts into few recent ranges.
+ID_RANGE_SHIFT = 52
 
 
 def dedupe_posts(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Collapse repeated copies of each post within its source, counting them, and upsert the
+    """Collapse repeated copies of each post within its source, counting them, and merge the
     result into the de-duplicated posts table at ``table_dir`` (a rerun with overlapping input
-    adds no second copy). Returns the table's latest version."""
+    adds no second copy). Returns the table."""
     path = table_dir or work_dir(spark, "dedupe-posts")
-    fresh = collapse_copies(all_source_posts(spark, tables_dir))
-    upsert_version(spark, fresh, path, DEDUPED, key=("source", "id"))
-    return latest_version(spark, path, DEDUPED)
-
-
-# Ids are grouped into ranges of 2^52 for versioning; post ids that grow with time put new posts
-# into few recent ranges. There are at most 2^12 ranges.
-ID_RANGE_SHIFT = 52
-
-
-def _range_folders(spark: SparkSession, path: str) -> dict[int, str]:
-    """The folder of every id range in its newest finished version; no data file is listed."""
-    finished = {p.rsplit("/", 2)[1] for p in matching(spark, f"{path}/version=*/_SUCCESS")}
-    newest: dict[int, str] = {}
-    for folder in sorted(matching(spark, f"{path}/version=*/id_range=*")):
-        version, id_range = folder.rsplit("/", 2)[1:]
-        if version in finished:
-            newest[int(id_range.removeprefix("id_range="))] = folder
-    return newest
+    upsert_posts(spark, collapse_copies(all_source_posts(spark, tables_dir)), path)
+    return read_deduped(spark, path)
 
 
-def latest_version(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The current rows of a table kept by ``upsert_version`` (None if it has none yet)."""
-    folders = _range_folders(spark, path)
-    if not folders:
-        return None
-    return spark.read.schema(schema).parquet(*folders.values())
+def read_deduped(spark: SparkSession, path: str) -> DataFrame:
+    """The table kept by ``upsert_posts``."""
+    return spark.read.schema(DEDUPED).parquet(path).drop("id_range")
 
 
-def upsert_version(spark: SparkSession, fresh: DataFrame, path: str, schema: str, key: tuple[str, ...]) -> None:
-    """Merge ``fresh`` into the table at ``path``: rows of ``fresh`` replace rows with the same key,
-    other rows are carried over.
+def upsert_posts(spark: SparkSession, fresh: DataFrame, path: str, key: tuple[str, ...] = ("source", "id")) -> None:
+    """Merge ``fresh`` into the Parquet table at ``path``: its rows replace those with the same key, others stay.
 
-    The table is kept as ``version=<time>/id_range=<r>/`` folders. Only the id ranges present in
-    ``fresh`` are merged and written as a new version; other ranges, and every earlier version,
-    are left untouched, and nothing is deleted. A version counts once its write has finished, so a reader
-    never sees part of one.
+    The table is partitioned by id range. Only the ranges present in ``fresh`` are read, merged and replaced; what is to replace
+    them is stored first, because it is read from the same files. So a failure before that leaves the table as it was. Ranges are
+    then replaced one by one: readers should wait for the end of the job.
     """
-    ranged = fresh.withColumn("id_range", F.shiftright("id", ID_RANGE_SHIFT))
-    existing = _range_folders(spark, path)
-    merged = ranged
-    if existing:
-        # Materialised once: it is needed for the touched ranges and for the merge.
-        ranged = ranged.checkpoint(eager=True)
-        touched = {r[0] for r in ranged.select("id_range").distinct().collect()}
-        old_folders = [f for r, f in existing.items() if r in touched]
-        merged = ranged
-        if old_folders:
-            old = spark.read.schema(schema).parquet(*old_folders)
-            old = old.withColumn("id_range", F.shiftright("id", ID_RANGE_SHIFT))
-            merged = merge_copies(ranged, old.select(*ranged.columns), key)
+    rows = fresh.withColumn("id_range", F.shiftright("id", ID_RANGE_SHIFT))
+    if exists(spark, path):
+        checkpoint_root(spark)
+        rows = rows.checkpoint()
+        touched = [r[0] for r in rows.select("id_range").distinct().collect()]
+        old = spark.read.schema(DEDUPED).parquet(path).where(F.col("id_range").isin(touched))
+        rows = merge_copies(rows, old.select(*rows.columns), key).checkpoint()
     # Few files per range; adaptive execution splits a large range over several tasks.
-    write_table(merged.hint("rebalance", "id_range"), f"{path}/version={time.time_ns():020d}", partition_by=("id_range",))
+    rows.hint("rebalance", "id_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(path)
 
 
 def _stats_by(posts: DataFrame, key, key_name: str, by: list[str]) -> DataFrame:

@@ -25,13 +25,14 @@ def test_an_increment_rewrites_only_the_id_ranges_it_touches(spark, scratch):
     ddl = "source string, id long, copies long, created_at timestamp, text string"
     # Made-up posts in two id ranges (ids 2^52 apart).
     first = spark.createDataFrame([("archive", 1, 1, None, "a"), ("archive", 2**52 + 5, 2, None, "b")], ddl)
-    unified.upsert_version(spark, first, path, unified.DEDUPED, ("source", "id"))
+    unified.upsert_posts(spark, first, path)
+    before = {r: sorted(glob.glob(os.path.join(path, f"id_range={r}", "*.parquet"))) for r in (0, 1)}
     again = spark.createDataFrame([("archive", 1, 3, None, "a2"), ("stream", 7, 1, None, "c")], ddl)
-    unified.upsert_version(spark, again, path, unified.DEDUPED, ("source", "id"))
-    rows = sorted((r["source"], r["id"], r["copies"], r["text"])
-                  for r in unified.latest_version(spark, path, unified.DEDUPED).collect())
+    unified.upsert_posts(spark, again, path)
+    rows = sorted((r["source"], r["id"], r["copies"], r["text"]) for r in unified.read_deduped(spark, path).collect())
     assert rows == [("archive", 1, 3, "a2"), ("archive", 2**52 + 5, 2, "b"), ("stream", 7, 1, "c")]
-    assert len(glob.glob(os.path.join(path, "version=*", "id_range=1"))) == 1  # never rewritten
+    after = {r: sorted(glob.glob(os.path.join(path, f"id_range={r}", "*.parquet"))) for r in (0, 1)}
+    assert after[1] == before[1] and not set(after[0]) & set(before[0])
 
 
 def test_posts_table_keeps_the_canonical_column_order(spark, scratch):

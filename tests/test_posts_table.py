@@ -1,10 +1,11 @@
-"""The stored posts table: live posts are added beside what it holds, and only finished versions count."""
+"""The stored posts table and the de-duplicated one: what is added stands beside what they hold."""
 
 from __future__ import annotations
 
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fanpulse import schemas
 from fanpulse.plans import unified
@@ -31,18 +32,16 @@ def test_live_posts_are_added_to_the_stored_ones(spark, sf0001, scratch, scheme)
     assert unified.read_posts_table(spark, table).count() == stored + 4
 
 
-def test_an_unfinished_version_hides_no_post(spark, scratch):
+def test_a_failed_merge_leaves_the_table_as_it_was(spark, scratch):
     path = os.path.join(scratch, "posts")
-    first = spark.createDataFrame([("archive", i, 1, None, "made up") for i in range(100)], unified.DEDUPED)
-    unified.upsert_version(spark, first, path, unified.DEDUPED, ("source", "id"))
-    broken = f"{path}/version={10**19:020d}"
-    first.limit(10).write.parquet(f"{broken}/id_range=0")
-    assert not os.path.exists(f"{broken}/_SUCCESS")
-    assert unified.latest_version(spark, path, unified.DEDUPED).count() == 100
-
-
-def test_a_table_without_a_version_has_no_rows_to_read(spark, scratch):
-    assert unified.latest_version(spark, f"{scratch}/none", unified.DEDUPED) is None
+    ddl = "source string, id long, copies long, created_at timestamp, text string"
+    first = spark.createDataFrame([("archive", i, 1, None, "made up") for i in range(100)], ddl)
+    unified.upsert_posts(spark, first, path)
+    broken = first.withColumn("text", F.when(F.col("id") == 99, F.raise_error(F.lit("broken input"))).otherwise("new"))
+    with pytest.raises(Exception, match="broken input"):
+        unified.upsert_posts(spark, broken, path)
+    assert {r["text"] for r in unified.read_deduped(spark, path).collect()} == {"made up"}
+    assert unified.read_deduped(spark, path).count() == 100
 
 
 def test_landing_and_snapshots_take_paths_with_a_scheme(spark, scratch):
