@@ -239,6 +239,44 @@ def test_very_many_languages_share_the_texts_to_learn_from(spark, monkeypatch):
     assert found.where("lang_pred = lang").count() >= 1190
 
 
+def test_mix_equals_a_plain_schedule(spark):
+    # Made-up sources with 7, 3 and 2 blocks of one document and shares of 3, 1 and 2: two run out before the first.
+    left, shares = {"a": 7, "b": 3, "c": 2}, {"a": 3, "b": 1, "c": 2}
+    docs = spark.createDataFrame([(i, s) for s, n in left.items() for i in range(n)], "doc_id long, source string")
+    got = [r["source"] for r in interleave(docs, shares, block_docs=1).orderBy("mix_position").collect()]
+    want = []
+    while any(left.values()):  # a cycle: the released block that is due first takes each place
+        need = {s: min(shares[s], left[s]) for s in left}
+        length, done = sum(need.values()), dict.fromkeys(left, 0)
+        for place in range(length):
+            released = [(-(-(done[s] + 1) * length // need[s]), s) for s in left if done[s] < need[s] and done[s] * length // need[s] <= place]
+            chosen = min(released)[1]
+            done[chosen] += 1
+            want.append(chosen)
+        left = {s: left[s] - need[s] for s in left}
+    assert got == want
+
+
+def test_language_is_the_codeword_of_least_loss():
+    draw = np.random.default_rng(4)
+    codes = language.codewords(5)
+    model = language.LanguageModel(list("abcde"), codes, draw.normal(size=(language.FEATURES, codes.shape[1])), draw.normal(size=codes.shape[1]))
+    x = draw.normal(size=(20, language.FEATURES)) / 64
+    best, share = model.predict(x)
+    for row, found, s in zip(x, best, share):
+        losses = [sum(np.log1p(np.exp(-bit * (row @ w + b))) for bit, w, b in zip(code, model.weights.T, model.bias)) for code in codes]
+        assert found == int(np.argmin(losses)) and s == pytest.approx(np.exp(-min(losses)) / np.exp(-np.array(losses)).sum())
+
+
+def test_quality_scores_equal_a_plain_dot_product(spark, odd_docs):
+    weights = np.random.default_rng(6).normal(size=quality.SLOTS + 1)
+    scores = {r["doc_id"]: r["score"] for r in quality.score(odd_docs, weights).collect()}
+    for r in odd_docs.collect():
+        slots = quality.n_grams([(r["text"] or "").encode()])[0].tolist()
+        margin = quality.SCALE * sum(weights[s] for s in slots) / max(1, len(slots)) + weights[-1]
+        assert scores[r["doc_id"]] == pytest.approx(1 / (1 + np.exp(-margin)), rel=1e-3)
+
+
 def test_mix_keeps_every_source_within_a_block(spark):
     # Sources of very different size, one without a name.
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 6, "big").when(F.col("id") % 10 < 9, "mid").alias("source"))
