@@ -4,7 +4,7 @@ Vectors are scaled into the unit ball and lifted onto its surface by one more co
 largest inner product is the smallest distance. Each of a few tables cuts space into cells by random
 projections. A query visits cells in the order of the estimated chance that a near vector lies there, until
 the chances add up to a target. Every cell visited yields its best candidates by exact inner product, and
-the best of all tables' candidates are the result.
+the best of all tables' candidates are the result. Queries whose cells hold too few vectors look through all.
 """
 
 from __future__ import annotations
@@ -13,20 +13,22 @@ import functools
 import itertools
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fanpulse.session import work_dir
+
 #: Vectors of the sample by which the hashing is fitted, and those of them that serve as queries.
 SAMPLE, SAMPLE_QUERIES = 4_000, 200
 #: Vectors and queries that meet in one task at a time. Cells are gathered into regions of about this size, so
 #: that a query's candidates from many cells are merged before they are sent on; larger ones are split.
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 4_000
-#: Vectors for each cell, roughly, from which on the cells are cut once more; and the most projections.
-CELL_VECTORS, MOST_PROJECTIONS = 4_000, 8
+#: Vectors for each cell, roughly, from which on the cells are cut once more; and the fewest and most projections.
+CELL_VECTORS, LEAST_PROJECTIONS, MOST_PROJECTIONS = 4_000, 2, 8
 WIDTH = 2.0
 
 
@@ -107,7 +109,7 @@ def fit(vectors: DataFrame, dimensions: int, k: int) -> Hashing:
     queries = sample[:SAMPLE_QUERIES] / np.linalg.norm(sample[:SAMPLE_QUERIES], axis=1, keepdims=True)
     nearness = np.sort(queries @ sample.T / largest, axis=1)[:, ::-1][:, min(k, len(sample) - 1)]
     radius = math.sqrt(max(2 - 2 * float(np.median(nearness)), 1e-4))
-    projections = max(0, min(MOST_PROJECTIONS, int(math.log2(max(1, size["n"] / CELL_VECTORS)))))
+    projections = max(LEAST_PROJECTIONS, min(MOST_PROJECTIONS, int(math.log2(max(1, size["n"] / CELL_VECTORS)))))
     return Hashing(dimensions, projections, largest, radius, regions=max(1, 2 * size["n"] // BLOCK_VECTORS))
 
 
@@ -159,6 +161,21 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     rows = good.where(F.size(vector) == dimensions).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("q"))
     hashing = fit(rows, dimensions, k)
+    queries, rows = rows.where("q").select("id", "vector"), rows.select("id", "vector")
+    path = work_dir(vectors.sparkSession, "neighbours")
+    _search(rows, queries, hashing, k).write.parquet(path)
+    found = vectors.sparkSession.read.parquet(path)
+    complete = found.where(F.col("rank") == k).select("query_id")
+    short = queries.join(complete, F.col("id") == F.col("query_id"), "left_anti")
+    if not short.isEmpty():
+        whole_space = replace(hashing, projections=0, tables=1, regions=1)
+        found = found.join(complete, "query_id", "left_semi").unionByName(_search(rows, short, whole_space, k))
+    return found.select("query_id", "rank", F.col("id").alias(key), "score")
+
+
+def _search(rows: DataFrame, queries: DataFrame, hashing: Hashing, k: int) -> DataFrame:
+    """query_id, rank, id and score of the ``k`` best ``rows`` (id, vector) in the cells that each of ``queries`` visits."""
+    dimensions = hashing.dimensions
 
     def dealt(batches: Iterator[pa.RecordBatch], probing: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,8 +189,8 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
                 yield pa.RecordBatch.from_arrays([pa.array(cells), batch.column(0).take(taken), packed.take(taken)], ["cell", "id", "vector"])
 
     schema = "cell long, id long, vector binary"
-    index = rows.select("id", "vector").mapInArrow(functools.partial(dealt, probing=False), schema)
-    probes = rows.where("q").select("id", "vector").mapInArrow(functools.partial(dealt, probing=True), schema)
+    index = rows.mapInArrow(functools.partial(dealt, probing=False), schema)
+    probes = queries.mapInArrow(functools.partial(dealt, probing=True), schema)
     region = F.pmod(F.xxhash64("cell"), F.lit(hashing.regions)).alias("region")
     index, probes = index.select("*", region), probes.select("*", region)
     blocks = index.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("parts")).join(
@@ -191,5 +208,4 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
         lambda x, q: _best(x, q, dimensions, k), "query_id long, id long, score double")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     merged = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
-    ranked = merged.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
+    return merged.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

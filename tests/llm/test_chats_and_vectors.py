@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fanpulse.llm.chat import chat_digests, format_chats, read_learned, read_turns
@@ -34,16 +35,17 @@ def test_digests_are_those_of_the_turns(spark):
     assert tuple(got)[:5] == (1, 3000, digest("".join(f"{r}\n{t}\n" for *_, r, t in rows)), len(learned), digest(learned))
 
 
-def test_neighbours_are_found(spark):
+@pytest.mark.parametrize("n", [1000, 9000])
+def test_neighbours_are_found(spark, n):
     random = np.random.default_rng(3)
-    x = random.normal(size=(9000, 16)) * random.uniform(0.5, 1.5, (9000, 1))
+    x = random.normal(size=(n, 16)) * random.uniform(0.5, 1.5, (n, 1))
     x[100:160] = x[100]  # equal vectors: ties
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (9003, [1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = {}
     for r in nearest(vectors, F.col("vec_id") % 100 == 0, k=10).orderBy("query_id", "rank").collect():
         found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
-    assert set(found) == set(range(0, 9000, 100))
+    assert set(found) == set(range(0, n, 100))
     hits = 0
     for q, near in found.items():
         scores = (x * x[q]).sum(axis=1)
@@ -52,6 +54,8 @@ def test_neighbours_are_found(spark):
         scores[q] = -np.inf
         hits += len(set(dict(near)) & set(np.argsort(-scores, kind="stable")[:10].tolist()))
     assert hits >= 0.9 * 10 * len(found)
+    everything = nearest(vectors.where("vec_id < 200"), F.col("vec_id") == 7, k=199)
+    assert {r["vec_id"] for r in everything.collect()} == {*range(200)} - {7}  # no cells nearby hold so many
     few = nearest(vectors.where("vec_id < 5"), F.lit(True)).groupBy("query_id").count().collect()
     assert [r["count"] for r in few] == [4] * 5
     assert nearest(vectors.limit(0), F.lit(True)).count() == 0
