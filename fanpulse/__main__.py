@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from fanpulse.plans import archive_reports, capture, extract_reports, feed, timeline_reports, unified
+from fanpulse.plans import archive_reports, audience, capture, checks, extract_reports, feed, timeline_reports, unified
 from fanpulse.session import builder
 
-MODULES = (archive_reports, capture, extract_reports, feed, timeline_reports, unified)
+MODULES = (archive_reports, audience, capture, checks, extract_reports, feed, timeline_reports, unified)
 
 
 def batch_jobs() -> dict[str, object]:

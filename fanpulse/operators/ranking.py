@@ -23,7 +23,7 @@ GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 def allow_group_limit(df: DataFrame, k: int) -> None:
     """Let the optimizer put a per-task limit under a ``rank <= k`` window even for a large ``k``
-    (by default it only does so up to 1000)."""
+    (by default it only does so up to 1000). This raises the setting for the whole session."""
     spark = df.sparkSession
     current = int(spark.conf.get(GROUP_LIMIT_THRESHOLD, "1000"))
     if current < k:
@@ -48,9 +48,9 @@ def leaderboard(counts: DataFrame, key: str, n: int = 20, count_col: str = "coun
     return top.select(F.row_number().over(w).alias("rank"), key, count_col)
 
 
-def chronological(report: DataFrame, key: str, n: int | None = None) -> DataFrame:
-    """Ascending by ``key``; optionally only the first ``n`` rows."""
-    out = report.orderBy(F.asc(key))
+def chronological(report: DataFrame, *keys: str | Column, n: int | None = None) -> DataFrame:
+    """Ascending by ``keys``; optionally only the first ``n`` rows."""
+    out = report.orderBy(*keys)
     return out.limit(n) if n is not None else out
 
 

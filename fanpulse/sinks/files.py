@@ -13,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from fanpulse.operators.ranking import chronological
+
 
 def write_partitioned_csv(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Headered CSV files partitioned by ``partition_by``; only the written partitions are replaced.
@@ -36,8 +38,7 @@ def write_report_csv(df: DataFrame, path: str, order: Sequence[str | Column]) ->
     Meant for aggregated reports only: the final sort runs in one task.
     """
     (
-        df.repartition(1)
-        .sortWithinPartitions(*order)
+        chronological(df.repartition(1), *order)
         .write.mode("errorifexists")
         .option("header", True)
         .csv(path)

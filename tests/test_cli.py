@@ -9,7 +9,7 @@ from fanpulse.__main__ import batch_jobs, main
 
 def test_every_batch_job_is_listed():
     jobs = batch_jobs()
-    assert {"unified_monthly_stats", "monthly_profile_job", "team_mentions_job", "tag_by_rules"} <= set(jobs)
+    assert {"unified_monthly_stats", "monthly_profile_job", "team_mentions_job", "tag_by_rules", "shared_fans", "collection_gaps_job"} <= set(jobs)
     assert "scan_archive_periods" not in jobs  # it reads page files, not the stored tables
 
 
