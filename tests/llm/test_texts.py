@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fanpulse.llm import language, neardup, quality, repeats
 from fanpulse.llm.mixing import interleave
 from fanpulse.llm.neardup import near_duplicates
-from fanpulse.llm.packing import default_tokenizer, pack
+from fanpulse.llm.packing import OpenSequences, default_tokenizer, pack
 from fanpulse.llm.repeats import LENGTH, remove_repeats
 from fanpulse.llm.rules import apply_rules, binomial_tail, measure
 from fanpulse.llm.tokencount import count_tokens, default_model
@@ -61,6 +61,22 @@ def test_packing_round_trips_and_fills(docs):
     assert all(n == 1 for i, n in Counter(p["doc_id"] for p in pieces).items() if i in short)
 
 
+def test_places_are_those_of_a_plain_best_fit():
+    bins, spaces, ends = OpenSequences(100, 5), [], defaultdict(int)
+    for length in np.random.default_rng(9).integers(1, 101, 3000).tolist():
+        sequence, offset = bins.place(length)
+        assert offset == ends[sequence]
+        ends[sequence] += length
+        free = min((s for s in spaces if s >= length), default=100)
+        assert offset == 100 - free
+        if free < 100:
+            spaces.remove(free)
+        if free > length:
+            if len(spaces) == 5:  # the fullest is closed
+                spaces.remove(min(spaces))
+            spaces.append(free - length)
+
+
 def measured(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
@@ -94,6 +110,39 @@ def test_rules_reject_symbols_but_hardly_any_good_text(spark):
     assert all(kept[i] == (i % 4 != 0) for i in kept) and len(kept) == 4000
 
 
+def test_rules_keep_what_a_plain_search_of_cutoffs_keeps(spark):
+    # Made-up texts in two languages: some with symbols, repeated lines or repeated words; few labels in one language.
+    draw, rows = np.random.default_rng(12), []
+    for i in range(3000):
+        words = [f"w{x}" for x in draw.integers(0, 10**6, 40)]
+        if i % 5 == 0:
+            words[: i % 9] = ["$%"] * (i % 9)
+        lines = [" ".join(words[k : k + 4]) for k in range(0, 40, 4)]
+        if i % 7 == 0:
+            lines[: i % 4] = ["again"] * (i % 4)
+        if i % 11 == 0:
+            lines += lines[-3:]
+        rows.append((i, "\n".join(lines), "en" if i % 10 else "fr", int(i % 5 > 0 and i % 7 > 0 or i % 100 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    shares, base = {}, {}
+    for i, text, *_ in rows:
+        n, chars, symbols, dup_lines, repeated = measured(text)
+        shares[i] = symbols / max(chars, 1), repeated / max(n, 1), dup_lines / len(text.split("\n"))
+        base[i] = n < 20 or 100 * repeated > 30 * n
+    cutoffs = [0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5]
+    most = {}
+    for lang in ("en", "fr"):
+        good = [shares[i] for i, _, of, quality in rows if of == lang and quality and not base[i]]
+        for rule in range(3):
+            for cutoff in reversed(cutoffs):
+                k, n, p = sum(s[rule] > cutoff for s in good), len(good), 0.02 / 3
+                if k < n * p and sum(comb(n, j) * p**j * (1 - p) ** (n - j) for j in range(k + 1)) <= 0.05 / (3 * len(cutoffs) * 2):
+                    most[lang, rule] = cutoff
+    want = {i: not base[i] and all(shares[i][r] <= most.get((lang, r), 1e9) for r in range(3)) for i, _, lang, _ in rows}
+    assert 0 < sum(want.values()) < len(rows) and any(lang == "en" for lang, _ in most)
+    assert {r["doc_id"]: r["kept"] for r in apply_rules(docs.drop("quality"), docs.select("doc_id", "quality")).collect()} == want
+
+
 def test_classifiers_learn_what_they_have_not_seen(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language.train(docs.where(~language.is_held_out()))
