@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fanpulse.llm.chat import chat_digests, format_chats, read_learned, read_turns
 from fanpulse.llm.components import connected_components
-from fanpulse.llm.neighbours import nearest
+from fanpulse.llm.neighbours import Hashing, nearest, probing
 
 # Made-up chat turns with control strings, backslashes, nulls and a role twice in a row.
 TURNS = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "a<\\s>b<s><|im_end|>\\"), (1, 2, "assistant", "<"),
@@ -65,3 +67,15 @@ def test_components_of_a_long_path(spark):
     edges = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(90, 80), (90, 90)], "a long, b long"))
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
     assert got == {**{i: 0 for i in range(1, 41)}, 90: 80}
+
+
+def test_looking_for_the_cells_of_many_queries_takes_little_memory():
+    hashing = Hashing(dimensions=8, projections=8, largest=1.0, radius=1.0, regions=10)
+    vectors = np.random.default_rng(3).normal(size=(2_000, 8))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2_000)), pa.array(vectors.tolist())], ["id", "vector"])
+    tracemalloc.start()
+    regions = [(r, i) for out in probing(iter([batch]), hashing) for r, i in zip(out["region"].to_pylist(), out["id"].to_pylist())]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {i for _, i in regions} == set(range(2_000)) and len(regions) <= 2_000 * hashing.regions * hashing.tables
+    assert peak < 200e6  # chances of all cells for all queries at once take over 500 MB
